@@ -41,8 +41,12 @@ def encode_envelope(df: DataFrame, source: Column | None = None, keep=()) -> Dat
 
 
 def to_message_data(value: Column) -> Column:
-    """Base64 text of an envelope's UTF-8 bytes, as a message's ``data``."""
-    return F.base64(F.encode(value, "UTF-8"))
+    """Base64 text of an envelope's UTF-8 bytes, as a message's ``data``.
+
+    Line breaks that the encoder may insert into long output are removed,
+    so the text is one strict base64 string.
+    """
+    return F.regexp_replace(F.base64(F.encode(value, "UTF-8")), r"[\r\n]", "")
 
 
 def decode_envelope(messages: DataFrame, data: str = "data") -> DataFrame:
