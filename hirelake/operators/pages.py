@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from hirelake.functions import json as J
 from hirelake.operators.htmltree import (Page, any_of, attr_is, class_has, class_token, tag_is)
+from hirelake.session import ship_package
 
 _WS = re.compile(r"[\s\x1c-\x1f]+")
 
@@ -338,6 +339,7 @@ def extract_fields(pages: DataFrame, parse, fields_ddl: str, inputs=("html",),
     Pass-through columns travel as Arrow arrays untouched; only the input
     columns are handed to Python.
     """
+    ship_package(pages.sparkSession)
     keep = [c for c in keep if c in pages.columns]
     fields = _struct(fields_ddl)
     out_schema = StructType([pages.schema[c] for c in keep] + list(fields.fields))
@@ -358,6 +360,7 @@ def extract_fields(pages: DataFrame, parse, fields_ddl: str, inputs=("html",),
 
 def extract_cards(pages: DataFrame, base_url: str) -> DataFrame:
     """One row per listing card with a non-empty link, resolved against ``base_url``."""
+    ship_package(pages.sparkSession)
     out_schema = _struct("page_url STRING, level STRING, fetched_at TIMESTAMP, position INT, link STRING")
     arrow = to_arrow_schema(out_schema)
 

@@ -17,7 +17,9 @@ from hirelake.functions.dates import utc_date
 from hirelake.functions.text import clean_company, normalize_ws, trim_ws
 from hirelake.operators.bronze import has_key
 from hirelake.plans.daily import _as_of
-from hirelake.plans.silver import API_BOARD, API_NAME, DEFAULT_OFFER_PREFIX, all_offers, silver_rows_api
+from hirelake.operators.similarity import near_duplicates
+from hirelake.plans.silver import (API_BOARD, API_NAME, DEFAULT_OFFER_PREFIX, FLAT_NAME, all_offers,
+                                   silver_rows_api)
 from hirelake.sources.tables import Tables
 
 
@@ -311,3 +313,15 @@ def approx_distinct_offers_daily_job(spark: SparkSession, base_dir: str) -> Data
 def top_companies_job(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """Companies with the most bronze sightings."""
     return top_companies(Tables(spark, base_dir).bronze_offers, k)
+
+
+def near_duplicate_offers(silver: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """First-page-board offers whose descriptions are near copies (shingle Jaccard >= threshold)."""
+    docs = silver.where((F.col("source_name") == FLAT_NAME) & F.col("offer_description").isNotNull()
+                        & (F.col("offer_description") != ""))
+    return near_duplicates(docs, "job_key", "offer_description", threshold)
+
+
+def near_duplicate_offers_job(spark: SparkSession, base_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Near-copy description pairs among first-page-board silver offers."""
+    return near_duplicate_offers(Tables(spark, base_dir).silver_jobs, threshold)
