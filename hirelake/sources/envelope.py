@@ -56,30 +56,33 @@ def decode_envelope(messages: DataFrame, data: str = "data") -> DataFrame:
     ``utf8``, ``json`` (not an object), ``payload`` (missing or null),
     ``time`` (not strict UTC text).  Rejected rows carry NULL bronze
     columns.  Sources are not checked here; see :func:`route_by_source`.
+    Each stage is its own column, so bytes are decoded and the envelope
+    parsed once per delivery.
     """
     text = F.col(data)
     valid64 = text.rlike(BASE64_TEXT) & ((F.length(text) % 4) == 0)
-    raw = F.when(valid64, F.try_to_binary(text, F.lit("base64")))
-    s = raw.cast("string")
-    utf8_ok = F.is_valid_utf8(s)
-    v = J.parse_object(F.when(utf8_ok, s))
-    payload = J.field(v, "payload")
-    when_text = J.string_value(J.field(v, "ingested_at"))
-    ts = parse_envelope_time(when_text)
-    reason = (F.when(~valid64 | raw.isNull(), F.lit("base64"))
-              .when(~utf8_ok, F.lit("utf8"))
-              .when(v.isNull(), F.lit("json"))
-              .when(J.is_json_null(payload), F.lit("payload"))
-              .when(ts.isNull(), F.lit("time")))
-    decoded = messages.select("*", v.alias("_v"), reason.alias("reject_reason"))
+    keep = [c for c in messages.columns if c != data]
+    staged = (messages
+              .withColumn("_raw", F.when(valid64, F.try_to_binary(text, F.lit("base64"))))
+              .withColumn("_text", F.col("_raw").cast("string"))
+              .withColumn("_utf8", F.is_valid_utf8(F.col("_text")))
+              .withColumn("_v", J.parse_object(F.when(F.col("_utf8"), F.col("_text"))))
+              .select(*keep, "_raw", "_utf8", "_v",
+                      J.field(F.col("_v"), "payload").alias("_payload"),
+                      parse_envelope_time(J.string_value(J.field(F.col("_v"), "ingested_at"))).alias("_ts")))
+    reason = (F.when(F.col("_raw").isNull(), F.lit("base64"))
+              .when(~F.col("_utf8"), F.lit("utf8"))
+              .when(F.col("_v").isNull(), F.lit("json"))
+              .when(J.is_json_null(F.col("_payload")), F.lit("payload"))
+              .when(F.col("_ts").isNull(), F.lit("time")))
+    flagged = staged.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    vv = F.col("_v")
-    return decoded.select(
-        *[c for c in messages.columns if c != data],
-        F.when(ok, J.string_value(J.field(vv, "source"))).alias("source"),
-        F.when(ok, F.to_json(J.field(vv, "payload"))).alias("payload"),
-        F.when(ok, parse_envelope_time(J.string_value(J.field(vv, "ingested_at")))).alias("ingested_at"),
-        F.when(ok, J.scalar_text(J.field(vv, "fingerprint"))).alias("fingerprint"),
+    return flagged.select(
+        *keep,
+        F.when(ok, J.string_value(J.field(F.col("_v"), "source"))).alias("source"),
+        F.when(ok, F.to_json(F.col("_payload"))).alias("payload"),
+        F.when(ok, F.col("_ts")).alias("ingested_at"),
+        F.when(ok, J.scalar_text(J.field(F.col("_v"), "fingerprint"))).alias("fingerprint"),
         "reject_reason")
 
 

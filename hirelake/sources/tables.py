@@ -61,6 +61,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+# Tables whose rows carry text that jobs parse row by row.
+WIDE_TABLES = frozenset({"bronze_offers", "topic_messages", "api_responses", "offer_pages", "listing_pages",
+                         "sitemap_docs", "manifest_files", "crawl_attempts"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than the cluster has cores.
+
+    A large table is read in many splits and is returned untouched; a
+    small one stored as a single row group would otherwise be parsed by a
+    single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """The stored tables of one folder, read lazily with explicit schemas."""
 
@@ -70,5 +88,6 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
+            df = read_table(self.spark, self.base_dir, name)
+            return spread(df) if name in WIDE_TABLES else df
         raise AttributeError(name)
