@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.plans.silver import DEFAULT_OFFER_PREFIX
-from hirelake.session import fresh_dir
+from hirelake.session import fresh_dir, state_partitions
 from hirelake.sources import envelope as E
 from hirelake.sources.tables import Tables
 from hirelake.streaming import ingest, upkeep
@@ -40,9 +40,10 @@ def dedupe_redelivery_job(spark: SparkSession, base_dir: str, horizon_minutes: i
     out = out_dir or fresh_dir(spark, "redelivery")
     decoded = E.decode_envelope(ingest.read_topic_stream(spark, base_dir, TOPIC_FILE))
     kept = ingest.dedupe_redelivery(decoded, horizon_minutes)
-    query = (kept.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{out}/rows").option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start())
+    with state_partitions(spark):
+        query = (kept.writeStream.format("parquet").outputMode("append")
+                 .option("path", f"{out}/rows").option("checkpointLocation", f"{out}/checkpoint")
+                 .trigger(availableNow=True).start())
     _finish(query)
     return spark.read.schema(ingest.REDELIVERY_OUT).parquet(f"{out}/rows")
 
@@ -52,15 +53,19 @@ def silver_stream_upkeep_job(spark: SparkSession, base_dir: str, prefix: str = D
     """The shared silver table kept current from bronze read as a stream."""
     t = Tables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "silver-upkeep")
-    _finish(upkeep.start_silver_upkeep(spark, base_dir, t.silver_jobs, t.job_categories, out, prefix,
-                                       file_glob=BRONZE_FILE))
+    with state_partitions(spark):
+        query = upkeep.start_silver_upkeep(spark, base_dir, t.silver_jobs, t.job_categories, out, prefix,
+                                           file_glob=BRONZE_FILE)
+    _finish(query)
     return upkeep.read_upkept_silver(spark, out)
 
 
 def daily_new_offers_stream_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """New offers per board and day, from bronze read as a stream."""
     out = out_dir or fresh_dir(spark, "new-offers")
-    _finish(upkeep.start_new_offer_counts(spark, base_dir, out, file_glob=BRONZE_FILE))
+    with state_partitions(spark):
+        query = upkeep.start_new_offer_counts(spark, base_dir, out, file_glob=BRONZE_FILE)
+    _finish(query)
     return upkeep.read_new_offer_counts(spark, out)
 
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 import zipfile
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -91,3 +92,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries with ``partitions`` state partitions.
+
+    A stateful stream fixes its number of state partitions when it first
+    starts (the value is kept in its checkpoint), so the setting only
+    needs to hold while the query starts.  The default is the cluster's
+    core count rather than a fixed shuffle width.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
