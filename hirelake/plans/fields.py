@@ -30,7 +30,7 @@ SKILL_FIELDS = {API_BOARD: "requiredSkills", FLAT_BOARD: "tech_stack", NESTED_BO
 
 def parsed_bronze(spark: SparkSession, base_dir: str, sources=None) -> DataFrame:
     """Bronze rows (optionally of some boards) whose payload is a JSON object, with ``v``."""
-    bronze = Tables(spark, base_dir).bronze_offers
+    bronze = Tables(spark, base_dir).spread("bronze_offers")
     if sources:
         bronze = bronze.where(F.col("source").isin(list(sources)))
     return bronze.withColumn("v", J.parse_object(F.col("payload"))).where(F.col("v").isNotNull())
@@ -38,7 +38,7 @@ def parsed_bronze(spark: SparkSession, base_dir: str, sources=None) -> DataFrame
 
 def json_scalar_view(spark, base_dir, path: str = "title") -> DataFrame:
     """One scalar field of every stored payload as text; duplicates kept."""
-    bronze = Tables(spark, base_dir).bronze_offers
+    bronze = Tables(spark, base_dir).spread("bronze_offers")
     v = J.parse_object(F.col("payload"))
     return bronze.select("source", "ingested_at", "fingerprint", J.json_scalar(v, path).alias("value"))
 

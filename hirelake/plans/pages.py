@@ -24,7 +24,7 @@ LISTING_BASE_URL = "https://board-d.example/"
 
 
 def _pages(spark: SparkSession, base_dir: str, *sites: str) -> DataFrame:
-    pages = Tables(spark, base_dir).offer_pages
+    pages = Tables(spark, base_dir).spread("offer_pages")
     return pages.where(F.col("site").isin(list(sites))) if sites else pages
 
 
@@ -298,7 +298,7 @@ def extract_with_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listing_links_job(spark: SparkSession, base_dir: str, base_url: str = LISTING_BASE_URL) -> DataFrame:
     """The offer link of every card on stored listing pages."""
-    return X.extract_cards(Tables(spark, base_dir).listing_pages, base_url)
+    return X.extract_cards(Tables(spark, base_dir).spread("listing_pages"), base_url)
 
 
 def distinct_links_job(spark: SparkSession, base_dir: str, base_url: str = LISTING_BASE_URL) -> DataFrame:
@@ -353,7 +353,7 @@ def write_offer_snapshots(snapshots: DataFrame, path: str) -> None:
 def write_offer_snapshot_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily listing-board snapshots written per level and day, returned as read back."""
     t = Tables(spark, base_dir)
-    snapshots = offer_snapshots(t.offer_pages, L.parse_manifests(t.manifest_files))
+    snapshots = offer_snapshots(t.spread("offer_pages"), L.parse_manifests(t.manifest_files))
     path = out_dir or fresh_dir(spark, "offer-snapshots")
     write_offer_snapshots(snapshots, path)
     return spark.read.schema(SNAPSHOT_SCHEMA).json(path).select(

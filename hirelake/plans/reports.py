@@ -297,7 +297,7 @@ def hiring_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def company_offer_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct offers per cleaned company name and board."""
-    return company_offer_counts(Tables(spark, base_dir).bronze_offers)
+    return company_offer_counts(Tables(spark, base_dir).spread("bronze_offers"))
 
 
 def bronze_quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -312,7 +312,7 @@ def approx_distinct_offers_daily_job(spark: SparkSession, base_dir: str) -> Data
 
 def top_companies_job(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """Companies with the most bronze sightings."""
-    return top_companies(Tables(spark, base_dir).bronze_offers, k)
+    return top_companies(Tables(spark, base_dir).spread("bronze_offers"), k)
 
 
 def near_duplicate_offers(silver: DataFrame, threshold: float = 0.9) -> DataFrame:

@@ -61,11 +61,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-# Tables whose rows carry text that jobs parse row by row.
-WIDE_TABLES = frozenset({"bronze_offers", "topic_messages", "api_responses", "offer_pages", "listing_pages",
-                         "sitemap_docs", "manifest_files", "crawl_attempts"})
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table that arrives in fewer partitions than the cluster has cores.
 
@@ -88,6 +83,9 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            df = read_table(self.spark, self.base_dir, name)
-            return spread(df) if name in WIDE_TABLES else df
+            return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+    def spread(self, name: str) -> DataFrame:
+        """A table for jobs that parse every row before their first shuffle (see :func:`spread`)."""
+        return spread(read_table(self.spark, self.base_dir, name))
