@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import json as J
 from hirelake.functions.contracts import contracts_from_json, contracts_from_text
-from hirelake.functions.text import (clean_company, join_parts, normalize_seniority,
-                                     normalize_ws, split_levels, trim_ws)
+from hirelake.functions.text import (clean_company, normalize_seniority, normalize_ws, split_levels,
+                                     trim_ws)
 from hirelake.operators.bronze import (keeps_category, latest_per_key, lookback,
                                        lookup_category)
 from hirelake.operators.merge import merge_touch
