@@ -1,10 +1,12 @@
 -- Manifest elements that are strings starting with http, with their positions.
-WITH f AS (
+WITH valid AS (
+  SELECT path, CASE WHEN json_valid(text) THEN text END AS text FROM manifest_files
+), f AS (
   SELECT path, text,
          coalesce(nullif(regexp_extract(path, 'links_([^/_]+)_([0-9]{8})\.json$', 1), ''), nullif(regexp_extract(path, '(?:^|/)([^/]+)/dt=([0-9]{8})/[^/]+$', 1), '')) AS level,
          coalesce(nullif(regexp_extract(path, 'links_([^/_]+)_([0-9]{8})\.json$', 2), ''), nullif(regexp_extract(path, '(?:^|/)([^/]+)/dt=([0-9]{8})/[^/]+$', 2), '')) AS day_text,
-         CASE WHEN json_valid(text) THEN json_type(text) END AS kind
-  FROM manifest_files
+         json_type(text) AS kind
+  FROM valid
 ), m AS (
   SELECT path, level, CAST(try_strptime(day_text, '%Y%m%d') AS DATE) AS file_date,
          CASE WHEN kind = 'OBJECT' AND json_type(text, '$.links') = 'ARRAY'
