@@ -325,3 +325,31 @@ def near_duplicate_offers(silver: DataFrame, threshold: float = 0.9) -> DataFram
 def near_duplicate_offers_job(spark: SparkSession, base_dir: str, threshold: float = 0.9) -> DataFrame:
     """Near-copy description pairs among first-page-board silver offers."""
     return near_duplicate_offers(Tables(spark, base_dir).silver_jobs, threshold)
+
+
+def week_start(day):
+    """Monday of the week of a date."""
+    return F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7))
+
+
+def skill_trend(bronze: DataFrame) -> DataFrame:
+    """New API-board offers per skill and week of their first sighting.
+
+    Each key's first sighting is its earliest bronze row; its skills are
+    those of its newest row, counted once per offer.  Both come from one
+    aggregation per key, so a much-repeated offer is reduced in each task
+    before the shuffle.
+    """
+    keyed = bronze.where((F.col("source") == API_BOARD) & has_key(F.col("fingerprint")))
+    per_key = keyed.groupBy("fingerprint").agg(
+        F.min("ingested_at").alias("first_seen"),
+        F.max(F.struct("ingested_at", "payload")).alias("latest"))
+    v = J.parse_object(F.col("latest.payload"))
+    rows = per_key.select(week_start(utc_date(F.col("first_seen"))).alias("week"),
+                          F.explode(F.array_distinct(J.json_string_array(v, "requiredSkills"))).alias("skill"))
+    return rows.groupBy("week", "skill").agg(F.count(F.lit(1)).alias("new_offers"))
+
+
+def skill_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly new API-board offers per skill."""
+    return skill_trend(Tables(spark, base_dir).bronze_offers)
