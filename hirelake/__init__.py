@@ -1,4 +1,4 @@
-"""hirelake: a Spark-native pipeline for job-offer data.
+"""hirelake: Spark-native jobs for job-offer data.
 
 Raw sightings of job offers (API responses, topic messages, fetched pages)
 land in an append-only bronze layer; daily jobs clean, deduplicate and
