@@ -2,7 +2,8 @@
 
 * Silver upkeep keeps the newest row per offer key in Spark's state store
   and, after every micro-batch, publishes the silver table that a merge
-  over all rows seen so far would give.
+  over all rows seen so far would give, reshaping only the keys whose
+  newest row changed.
 * New-offer counts keep the first sighting per key in state and publish
   counts per board and day after every batch, so late rows move a key to
   an earlier day and the counts are corrected.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import utc_date, utc_hour
 from hirelake.operators.bronze import has_key
 from hirelake.operators.merge import merge_touch
+from hirelake.operators.sizing import broadcast_if_small
 from hirelake.plans.silver import (API_BOARD, DEFAULT_OFFER_PREFIX, FLAT_BOARD, shape_api_rows,
                                    shape_flat_rows, unique_per_key, with_all_columns)
 from hirelake.sources import envelope as E
@@ -44,24 +46,41 @@ def _trigger(writer, available_now: bool):
 # ----------------------------------------------------------------------------- silver upkeep
 
 class SilverPublisher:
-    """Publish the shared silver table from the newest row per key seen so far."""
-
-    def __init__(self, silver: DataFrame, categories: DataFrame, out_root: str, prefix: str):
+    """Publish the shared silver table after each micro-batch of newest-row updates.
+
+    The stream runs in update mode, so a batch holds only the keys whose
+    newest row changed.  Those keys are reset to their state in the
+    original silver table (its row, or absent) and merged again with their
+    new newest row; every other row is carried over from the previously
+    published version.  The result equals one merge over all rows seen so
+    far, while only changed keys are parsed and shaped.
+    """
+
+    def __init__(self, silver: DataFrame, categories: DataFrame, out_root: str, prefix: str,
+                 max_broadcast_keys: int = 1_000_000):
         self.silver = with_all_columns(silver)
         self.categories = categories
         self.out_root = out_root
         self.prefix = prefix
+        self.max_broadcast_keys = max_broadcast_keys
 
-    def __call__(self, latest: DataFrame, epoch: int) -> None:
-        spark = latest.sparkSession
-        winners = latest.select("source", "fingerprint", "w.ingested_at", "w.payload")
+    def __call__(self, changed: DataFrame, epoch: int) -> None:
+        spark = changed.sparkSession
+        winners = changed.select("source", "fingerprint", "w.ingested_at", "w.payload")
         api = with_all_columns(shape_api_rows(winners.where(F.col("source") == API_BOARD),
                                               self.categories, self.prefix))
         flat = shape_flat_rows(winners.where(F.col("source") == FLAT_BOARD)).select(*SILVER_COLUMNS)
-        table = merge_touch(self.silver, unique_per_key(api.unionByName(flat)))
+        keys = broadcast_if_small(changed.select(F.col("fingerprint").alias("job_key")).distinct(),
+                                  self.max_broadcast_keys)
+        previous_path = sinks.current_version(spark, self.out_root)
+        previous = sinks.read_silver(spark, previous_path) if previous_path else self.silver
+        base = (previous.join(keys, "job_key", "left_anti")
+                .unionByName(self.silver.join(keys, "job_key", "left_semi")))
+        table = merge_touch(base, unique_per_key(api.unionByName(flat)))
         path = os.path.join(self.out_root, f"batch={epoch}")
         (sinks.require_not_null(table, sinks.SILVER_REQUIRED, "silver")
          .withColumn("ingest_day", utc_date(F.col("ingested_at")))
+         .hint("rebalance", "ingest_day")
          .write.mode("overwrite").partitionBy("ingest_day").parquet(path))
         sinks.switch_version(spark, self.out_root, path)
 
@@ -75,7 +94,7 @@ def start_silver_upkeep(spark: SparkSession, bronze_folder: str, silver: DataFra
               .groupBy("source", "fingerprint")
               .agg(F.max(F.struct("ingested_at", "payload")).alias("w")))
     publisher = SilverPublisher(silver, categories, os.path.join(out_dir, "silver"), prefix)
-    writer = (latest.writeStream.outputMode("complete").foreachBatch(publisher)
+    writer = (latest.writeStream.outputMode("update").foreachBatch(publisher)
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return _trigger(writer, available_now).start()
 

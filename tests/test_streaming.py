@@ -119,3 +119,39 @@ def test_silver_upkeep_equals_merge_over_all_rows(spark, data_root, scratch):
     expected = merge_touch(with_all_columns(t.silver_jobs), unique_per_key(api.unionByName(flat)))
     assert sorted(map(str, got.select(*SILVER_COLUMNS).collect())) == \
         sorted(map(str, expected.select(*SILVER_COLUMNS).collect()))
+
+
+def test_silver_upkeep_follows_changing_newest_rows(spark, scratch):
+    folder, out = os.path.join(scratch, "bronze"), os.path.join(scratch, "out")
+    cats = spark.createDataFrame([(5, "Python")], "category_id BIGINT, category_name STRING")
+    silver = spark.createDataFrame([("y", at(1), "JustJoinIT", None, "old", None, "Kraków", "mid", None, [], [],
+                                     None, None, None, None)],
+                                   "job_key STRING, ingested_at TIMESTAMP, source_name STRING, category STRING, "
+                                   "title STRING, company STRING, city STRING, seniority STRING, workplace STRING, "
+                                   "contracts ARRAY<STRUCT<type:STRING,unit:STRING,salary_min:DECIMAL(38,9),"
+                                   "salary_max:DECIMAL(38,9),is_gross:BOOLEAN>>, tech_stack ARRAY<STRING>, "
+                                   "original_url STRING, must_have STRING, responsibilities STRING, "
+                                   "offer_description STRING")
+
+    def api(title):
+        return json.dumps({"categoryId": 5} if title is None else {"title": title, "categoryId": 5})
+
+    batches = [
+        [("justjoinit", api("X1"), at(2), "x"), ("justjoinit", api("Y1"), at(2), "y")],
+        [("justjoinit", api(None), at(3), "x"), ("justjoinit", api("Y2"), at(3), "y"),
+         ("justjoinit", api("Z1"), at(3), "z")],
+        [("justjoinit", api("X3"), at(4), "x")],
+    ]
+    seen = []
+    for rows in batches:
+        append(spark, folder, rows, BRONZE_SCHEMA)
+        seen += rows
+        run(upkeep.start_silver_upkeep(spark, folder, silver, cats, out))
+        got = {r.job_key: (r.title, r.ingested_at) for r in upkeep.read_upkept_silver(spark, out).collect()}
+        bronze = spark.createDataFrame(seen, BRONZE_SCHEMA)
+        winners = latest_per_key(bronze)
+        expected_df = merge_touch(with_all_columns(silver),
+                                  with_all_columns(shape_api_rows(winners, cats)))
+        expected = {r.job_key: (r.title, r.ingested_at) for r in expected_df.collect()}
+        assert got == expected
+    assert set(got) == {"x", "y", "z"} and got["x"][0] == "X3" and got["y"][0] == "old"
