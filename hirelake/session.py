@@ -104,19 +104,31 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None = None):
-    """Start streaming queries with ``partitions`` state partitions.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
-    A stateful stream fixes its number of state partitions when it first
-    starts (the value is kept in its checkpoint), so the setting only
-    needs to hold while the query starts.  The default is the cluster's
-    core count rather than a fixed shuffle width.
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None, rocksdb: bool = True):
+    """Start streaming queries with ``partitions`` state partitions and a RocksDB state store.
+
+    A stateful stream fixes its number of state partitions and its state
+    store when it first starts (both are kept in its checkpoint), so the
+    settings only need to hold while the query starts.  The default is the
+    cluster's core count rather than a fixed shuffle width; RocksDB keeps
+    large per-key state (such as the newest payload per offer) off the
+    JVM heap.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    settings = {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
+    if rocksdb:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
