@@ -4,9 +4,10 @@
   and, after every micro-batch, publishes the silver table that a merge
   over all rows seen so far would give, reshaping only the keys whose
   newest row changed.
-* New-offer counts keep the first sighting per key in state and publish
-  counts per board and day after every batch, so late rows move a key to
-  an earlier day and the counts are corrected.
+* New-offer counts keep the first sighting per key in state and, after
+  every batch, update a key table with the keys that changed and publish
+  counts per board and day, so late rows move a key to an earlier day and
+  the counts are corrected.
 * Reject counts write each batch's per-message tallies into the batch's
   own partition; the report sums them.
 
@@ -106,12 +107,40 @@ def read_upkept_silver(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- new offers per day
 
-def _publish_counts(first_seen: DataFrame, epoch: int, out_root: str) -> None:
-    counts = (first_seen.groupBy("source", utc_date(F.col("first_seen")).alias("day"))
-              .agg(F.count(F.lit(1)).alias("new_offers")))
-    path = os.path.join(out_root, f"batch={epoch}")
-    counts.write.mode("overwrite").parquet(path)
-    sinks.switch_version(first_seen.sparkSession, out_root, path)
+class NewOfferCounts:
+    """Publish new offers per board and day after each micro-batch of first-sighting updates.
+
+    The stream runs in update mode, so a batch holds only keys that are new
+    or whose first sighting moved earlier.  They replace their entries in
+    the key table carried over from the previous batch, and the counts are
+    recomputed from that table (one small row per key).
+    """
+
+    def __init__(self, out_root: str, max_broadcast_keys: int = 1_000_000):
+        self.keys_root = os.path.join(out_root, "keys")
+        self.counts_root = os.path.join(out_root, "counts")
+        self.max_broadcast_keys = max_broadcast_keys
+
+    def __call__(self, changed: DataFrame, epoch: int) -> None:
+        spark = changed.sparkSession
+        previous = sinks.current_version(spark, self.keys_root)
+        keys = changed.select("source", "fingerprint", "first_seen")
+        if previous:
+            old = spark.read.schema(KEY_TABLE_SCHEMA).parquet(previous)
+            touched = broadcast_if_small(keys.select("source", "fingerprint"), self.max_broadcast_keys)
+            keys = old.join(touched, ["source", "fingerprint"], "left_anti").unionByName(keys)
+        keys_path = os.path.join(self.keys_root, f"batch={epoch}")
+        keys.write.mode("overwrite").parquet(keys_path)
+        table = spark.read.schema(KEY_TABLE_SCHEMA).parquet(keys_path)
+        counts = (table.groupBy("source", utc_date(F.col("first_seen")).alias("day"))
+                  .agg(F.count(F.lit(1)).alias("new_offers")))
+        counts_path = os.path.join(self.counts_root, f"batch={epoch}")
+        counts.write.mode("overwrite").parquet(counts_path)
+        sinks.switch_version(spark, self.keys_root, keys_path)
+        sinks.switch_version(spark, self.counts_root, counts_path)
+
+
+KEY_TABLE_SCHEMA = "source STRING, fingerprint STRING, first_seen TIMESTAMP"
 
 
 def start_new_offer_counts(spark: SparkSession, bronze_folder: str, out_dir: str, available_now: bool = True,
@@ -120,14 +149,13 @@ def start_new_offer_counts(spark: SparkSession, bronze_folder: str, out_dir: str
     bronze = read_bronze_stream(spark, bronze_folder, file_glob, files_per_trigger)
     first = (bronze.where(has_key(F.col("fingerprint")))
              .groupBy("source", "fingerprint").agg(F.min("ingested_at").alias("first_seen")))
-    out_root = os.path.join(out_dir, "counts")
-    writer = (first.writeStream.outputMode("complete")
-              .foreachBatch(lambda df, epoch: _publish_counts(df, epoch, out_root))
+    writer = (first.writeStream.outputMode("update").foreachBatch(NewOfferCounts(out_dir))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return _trigger(writer, available_now).start()
 
 
 def read_new_offer_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest published counts of new offers per board and day."""
     root = os.path.join(out_dir, "counts")
     return spark.read.schema("source STRING, day DATE, new_offers BIGINT").parquet(sinks.current_version(spark, root))
 

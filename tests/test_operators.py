@@ -1,4 +1,4 @@
-"""Hand-derived cases for row selection, merges, envelopes and crawl logs."""
+"""Hand-derived cases for row selection, merges, envelopes and crawl logs (rows made up for the tests)."""
 
 from __future__ import annotations
 
