@@ -30,7 +30,9 @@ def _finish(query) -> None:
 def ingest_topic_to_bronze_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every topic delivery into bronze as a stream; return bronze as written."""
     out = out_dir or fresh_dir(spark, "topic-ingest")
-    _finish(ingest.start_bronze_ingest(spark, base_dir, out, file_glob=TOPIC_FILE))
+    with state_partitions(spark):
+        query = ingest.start_bronze_ingest(spark, base_dir, out, file_glob=TOPIC_FILE)
+    _finish(query)
     return ingest.read_loaded_bronze(spark, out)
 
 
