@@ -66,6 +66,13 @@ class SilverPublisher:
         self.max_broadcast_keys = max_broadcast_keys
 
     def __call__(self, changed: DataFrame, epoch: int) -> None:
+        changed = changed.persist()
+        try:
+            self._publish(changed, epoch)
+        finally:
+            changed.unpersist()
+
+    def _publish(self, changed: DataFrame, epoch: int) -> None:
         spark = changed.sparkSession
         winners = changed.select("source", "fingerprint", "w.ingested_at", "w.payload")
         api = with_all_columns(shape_api_rows(winners.where(F.col("source") == API_BOARD),
@@ -122,6 +129,13 @@ class NewOfferCounts:
         self.max_broadcast_keys = max_broadcast_keys
 
     def __call__(self, changed: DataFrame, epoch: int) -> None:
+        changed = changed.persist()
+        try:
+            self._publish(changed, epoch)
+        finally:
+            changed.unpersist()
+
+    def _publish(self, changed: DataFrame, epoch: int) -> None:
         spark = changed.sparkSession
         previous = sinks.current_version(spark, self.keys_root)
         keys = changed.select("source", "fingerprint", "first_seen")
