@@ -46,6 +46,18 @@ def _trigger(writer, available_now: bool):
 
 # ----------------------------------------------------------------------------- silver upkeep
 
+def _staged(batch: DataFrame, root: str, epoch: int) -> DataFrame:
+    """Write a micro-batch once to its own folder and read it back.
+
+    Later steps use the batch several times; reading the written copy keeps
+    the stateful operator from running again for each of them, and a
+    re-run of the batch overwrites the same folder.
+    """
+    path = os.path.join(root, f"batch={epoch}")
+    batch.write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
+
+
 class SilverPublisher:
     """Publish the shared silver table after each micro-batch of newest-row updates.
 
@@ -62,15 +74,12 @@ class SilverPublisher:
         self.silver = with_all_columns(silver)
         self.categories = categories
         self.out_root = out_root
+        self.stage_root = out_root + "-changes"
         self.prefix = prefix
         self.max_broadcast_keys = max_broadcast_keys
 
     def __call__(self, changed: DataFrame, epoch: int) -> None:
-        changed = changed.persist()
-        try:
-            self._publish(changed, epoch)
-        finally:
-            changed.unpersist()
+        self._publish(_staged(changed, self.stage_root, epoch), epoch)
 
     def _publish(self, changed: DataFrame, epoch: int) -> None:
         spark = changed.sparkSession
@@ -126,14 +135,11 @@ class NewOfferCounts:
     def __init__(self, out_root: str, max_broadcast_keys: int = 1_000_000):
         self.keys_root = os.path.join(out_root, "keys")
         self.counts_root = os.path.join(out_root, "counts")
+        self.stage_root = os.path.join(out_root, "changes")
         self.max_broadcast_keys = max_broadcast_keys
 
     def __call__(self, changed: DataFrame, epoch: int) -> None:
-        changed = changed.persist()
-        try:
-            self._publish(changed, epoch)
-        finally:
-            changed.unpersist()
+        self._publish(_staged(changed, self.stage_root, epoch), epoch)
 
     def _publish(self, changed: DataFrame, epoch: int) -> None:
         spark = changed.sparkSession
