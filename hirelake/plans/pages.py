@@ -13,6 +13,7 @@ from hirelake.functions.dates import format_utc_seconds, utc_date
 from hirelake.functions.text import (dedupe_tags, detect_work_mode, first_nonempty, join_parts,
                                      normalize_ws, strip_tags)
 from hirelake.operators import pages as X
+from hirelake.operators.sizing import broadcast_if_small
 from hirelake.session import fresh_dir
 from hirelake.sources import links as L
 from hirelake.sources.tables import Tables
@@ -122,10 +123,10 @@ def _envelope(source: str, offer, fetched_at, fingerprint):
                               fingerprint.alias("fingerprint")), {"ignoreNullFields": "false"})
 
 
-def nested_offers(pages: DataFrame) -> DataFrame:
+def nested_offers(pages: DataFrame, keep=()) -> DataFrame:
     """Second-board pages as nested offers, with an ``error`` for failed fetches."""
     rows = X.extract_fields(_marked(pages), X.nested_page_fields, X.NESTED_SCHEMA,
-                            keep=("url", "site", "fetched_at", "_empty"))
+                            keep=("url", "site", "fetched_at", "_empty", *keep))
     level = F.when(F.col("level").isNotNull(), F.transform(F.split(F.lower("level"), "/"), F.trim))
     err = _no_html_error()
     offer = F.struct(
@@ -136,7 +137,7 @@ def nested_offers(pages: DataFrame) -> DataFrame:
         F.struct(_empty_as_null(F.col("offered")).alias("offered"),
                  _empty_as_null(F.col("benefits")).alias("benefits")).alias("offered"),
         F.col("url").alias("url"), err.alias("error"))
-    return rows.select("url", "fetched_at", offer.alias("offer"))
+    return rows.select("url", "fetched_at", *keep, offer.alias("offer"))
 
 
 def flat_offers(pages: DataFrame) -> DataFrame:
@@ -212,20 +213,37 @@ def _publishable(offers: DataFrame) -> DataFrame:
     return offers.where(title.isNotNull() & (title != "") & F.col("offer.error").isNull())
 
 
-def _to_bronze(offers: DataFrame, source: str, key) -> DataFrame:
+def _to_bronze(offers: DataFrame, source: str, key, stamp: str = "fetched_at") -> DataFrame:
     payload = F.col("offer").dropFields("error")
     return offers.select(
         "url", "fetched_at", F.lit(source).alias("source"),
         F.to_json(payload, {"ignoreNullFields": "false"}).alias("payload"),
-        F.col("fetched_at").alias("ingested_at"), key.alias("fingerprint"),
-        _envelope(source, payload, F.col("fetched_at"), key).alias("value"))
+        F.col(stamp).alias("ingested_at"), key.alias("fingerprint"),
+        _envelope(source, payload, F.col(stamp), key).alias("value"))
+
+
+def with_run_time(pages: DataFrame, max_days: int = 100_000) -> DataFrame:
+    """Add ``run_at``: the start of the collection run (earliest fetch of the UTC day) of each page.
+
+    Runs are daily, so the start times form one small row per day, joined
+    back after their count is checked.
+    """
+    day = utc_date(F.col("fetched_at"))
+    starts = pages.groupBy(day.alias("_day")).agg(F.min("fetched_at").alias("run_at"))
+    return (pages.withColumn("_day", day)
+            .join(broadcast_if_small(starts, max_days), "_day", "left").drop("_day"))
 
 
 def extract_nested_offers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Second-board pages to keyed, publishable offers with their topic envelopes."""
-    offers = _publishable(nested_offers(_pages(spark, base_dir, NESTED_SITE)))
+    """Second-board pages to keyed, publishable offers with their topic envelopes.
+
+    Offers of one collection run share one time, the run's start, as that
+    board's scraper stamps them.
+    """
+    pages = with_run_time(_pages(spark, base_dir, NESTED_SITE))
+    offers = _publishable(nested_offers(pages, keep=("run_at",)))
     key = page_key(F.col("offer.title"), F.col("offer.company"), F.col("offer.location"), F.col("offer.url"))
-    return _to_bronze(offers, NESTED_SITE, key)
+    return _to_bronze(offers, NESTED_SITE, key, stamp="run_at")
 
 
 def extract_flat_offers_job(spark: SparkSession, base_dir: str) -> DataFrame:
