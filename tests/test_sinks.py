@@ -139,3 +139,23 @@ def test_sitemap_entries(spark):
     offers = sorted(r.loc for r in L.sitemap_entries(docs, contains="/offer/").collect())
     assert offers == ["https://b/offer/1", "https://b/offer/1"]
     assert [r.doc_url for r in L.unparseable_sitemaps(docs).collect()] == ["d3"]
+
+
+def test_offer_snapshot_rerun_replaces_only_its_day(spark, data_root, scratch):
+    from hirelake.plans import pages as PG
+    from hirelake.sources import links as L
+    from hirelake.sources.tables import Tables
+    t = Tables(spark, f"{data_root}/sf0.01")
+    snapshots = PG.offer_snapshots(t.offer_pages, L.parse_manifests(t.manifest_files))
+    path = os.path.join(scratch, "snapshots")
+    PG.write_offer_snapshots(snapshots, path)
+
+    def read():
+        return {(r.level, r.snapshot_date): r.offer_count
+                for r in spark.read.schema(PG.SNAPSHOT_SCHEMA).json(path).collect()}
+    before = read()
+    assert before and sum(before.values()) == snapshots.select(F.sum("offer_count")).first()[0]
+    level, day = sorted(before)[0]
+    one_day = snapshots.where((F.col("level") == level) & (F.col("snapshot_date") == day))
+    PG.write_offer_snapshots(one_day, path)
+    assert read() == before
