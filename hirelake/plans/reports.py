@@ -17,6 +17,7 @@ from hirelake.functions.dates import utc_date
 from hirelake.functions.text import clean_company, normalize_ws, trim_ws
 from hirelake.operators.bronze import has_key
 from hirelake.plans.daily import _as_of
+from hirelake.plans.history import bronze_day_range
 from hirelake.operators.similarity import near_duplicates
 from hirelake.plans.silver import (API_BOARD, API_NAME, DEFAULT_OFFER_PREFIX, FLAT_NAME, all_offers,
                                    silver_rows_api)
@@ -353,3 +354,24 @@ def skill_trend(bronze: DataFrame) -> DataFrame:
 def skill_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly new API-board offers per skill."""
     return skill_trend(Tables(spark, base_dir).bronze_offers)
+
+
+def closed_offers(bronze: DataFrame) -> DataFrame:
+    """Offers per board and UTC day of their last sighting, for offers no longer seen.
+
+    An offer counts as closed on the day of its last bronze row when that
+    day is before the latest day in bronze; offers seen on the latest day
+    are still open.  One aggregation per key, then one per day.
+    """
+    days = bronze_day_range(bronze)
+    if days is None:
+        return bronze.sparkSession.createDataFrame([], "source STRING, day DATE, closed_offers BIGINT")
+    last = (bronze.where(has_key(F.col("fingerprint")))
+            .groupBy("source", "fingerprint").agg(F.max(utc_date(F.col("ingested_at"))).alias("day")))
+    return (last.where(F.col("day") < F.lit(days[1]))
+            .groupBy("source", "day").agg(F.count(F.lit(1)).alias("closed_offers")))
+
+
+def closed_offers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offers per board and day of their last sighting, among offers no longer listed."""
+    return closed_offers(Tables(spark, base_dir).bronze_offers)
