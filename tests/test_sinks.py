@@ -159,3 +159,14 @@ def test_offer_snapshot_rerun_replaces_only_its_day(spark, data_root, scratch):
     one_day = snapshots.where((F.col("level") == level) & (F.col("snapshot_date") == day))
     PG.write_offer_snapshots(one_day, path)
     assert read() == before
+
+
+def test_category_seed_overwrites(spark, scratch):
+    from hirelake.sources.categories import seed_categories, write_categories
+    path = os.path.join(scratch, "categories")
+    write_categories(seed_categories(spark), path)
+    write_categories(seed_categories(spark), path)
+    back = spark.read.schema("category_id BIGINT, category_name STRING").parquet(path)
+    rows = {r.category_id: r.category_name for r in back.collect()}
+    assert back.count() == 25 and len(rows) == 25
+    assert rows[5] == "Python" and rows[19] == "Data"
