@@ -66,11 +66,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large table is read in many splits and is returned untouched; a
     small one stored as a single row group would otherwise be parsed by a
-    single task.
+    single task.  Each split is spread over at most 64 tasks, so a tiny
+    file on a very large cluster does not turn into thousands of tasks.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits * 2 <= cores:
+        return df.repartition(min(cores, 64 * max(splits, 1)))
     return df
 
 
