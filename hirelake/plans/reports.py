@@ -201,18 +201,20 @@ def company_offer_counts(bronze: DataFrame) -> DataFrame:
 def bronze_quality_report(bronze: DataFrame) -> DataFrame:
     """Daily quality counts of bronze per board.
 
-    Exact duplicates are found by grouping on all four columns first, so
-    each distinct row's payload is parsed once and repeats only add to a
-    count.
+    Exact duplicates are found by grouping on source, time, key and a
+    SHA-256 of the payload, with the payload checks computed before the
+    shuffle, so about a hundred bytes per row cross the network instead of
+    the whole payload; repeated rows collapse in each task first.
     """
-    distinct_rows = (bronze.groupBy("source", "payload", "ingested_at", "fingerprint")
-                     .agg(F.count(F.lit(1)).alias("n")))
     v = J.parse_object(F.col("payload"))
-    flagged = distinct_rows.select(
-        "source", utc_date(F.col("ingested_at")).alias("day"), "fingerprint", "n",
-        v.isNull().alias("bad"), (~J.is_string(J.field(v, "title")) | v.isNull()).alias("no_title"))
+    flagged = bronze.select(
+        "source", "ingested_at", "fingerprint", F.sha2(F.col("payload"), 256).alias("digest"),
+        v.isNull().alias("bad"), (v.isNull() | ~J.is_string(J.field(v, "title"))).alias("no_title"))
+    distinct_rows = (flagged.groupBy("source", "ingested_at", "fingerprint", "digest", "bad", "no_title")
+                     .agg(F.count(F.lit(1)).alias("n"))
+                     .withColumn("day", utc_date(F.col("ingested_at"))))
     keyed = has_key(F.col("fingerprint"))
-    return (flagged.groupBy("source", "day")
+    return (distinct_rows.groupBy("source", "day")
             .agg(F.sum("n").alias("rows"),
                  (F.sum("n") - F.count(F.lit(1))).alias("duplicate_rows"),
                  F.sum(F.when(~keyed | F.col("fingerprint").isNull(), F.col("n")).otherwise(0)).alias("missing_key"),
@@ -303,7 +305,7 @@ def company_offer_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bronze_quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily data-quality counts of bronze per board."""
-    return bronze_quality_report(Tables(spark, base_dir).bronze_offers)
+    return bronze_quality_report(Tables(spark, base_dir).spread("bronze_offers"))
 
 
 def approx_distinct_offers_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
