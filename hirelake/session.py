@@ -74,26 +74,16 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Jobs that run Python inside tasks (page parsing, text signatures,
-    stateful stream functions) call this.  When the shared folder is on a
-    local filesystem (a single machine, or a cluster with a shared mount),
-    the package is zipped there and distributed by Spark; on a cluster
-    whose shared folder is a remote store, the package is expected to be
-    installed on the executors and nothing is shipped.
+    stateful stream functions) call this.  Spark's own file server hands
+    the zipped package from the driver to every executor, so it works
+    whatever kind of store the shared folder is on.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    folder = shared_dir(spark)
-    if folder.startswith("file:"):
-        folder = folder[len("file:"):]
-    if "://" in folder or not folder.startswith("/"):
-        _SHIPPED.add(sc.applicationId)
-        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
-    target_dir = os.path.join(folder, f"package-{uuid.uuid4().hex[:12]}")
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "hirelake.zip")
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="hirelake-package-")), "hirelake.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
