@@ -17,13 +17,26 @@ def empty_strings() -> Column:
     return F.array().cast("array<string>")
 
 
+def parse_json(text: Column) -> Column:
+    """Variant of ``text`` when it is one well-formed JSON value and nothing else, else NULL.
+
+    The parser stops after the first value, so the text is parsed between
+    the brackets of an array and followed by a closing element.  Whatever
+    comes after the value then breaks the array, makes it longer, or ends
+    it before that element.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
+    alone = F.filter(F.array(items), lambda found: F.size(found) == 2)
+    return F.get(F.get(alone, 0), 0)
+
+
 def parse_object(text: Column) -> Column:
     """Variant of ``text`` when it is a well-formed JSON object, else NULL.
 
     Duplicate keys make the text malformed.  The leading-brace test is a
     cheap guard that rejects arrays and scalars without walking them.
     """
-    return F.when(text.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(text))
+    return F.when(text.rlike(r"^[ \t\n\r]*\{"), parse_json(text))
 
 
 def field(v: Column, name: str) -> Column:

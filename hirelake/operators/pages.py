@@ -42,7 +42,7 @@ def jsonld_posting(html: Column, allow_lists: Column | bool) -> Column:
     ``allow_lists``, a top-level array contributes its elements in order.
     """
     blocks = F.regexp_extract_all(html, F.lit(LD_SCRIPT), 1)
-    parsed = F.transform(blocks, lambda b: F.try_parse_json(b))
+    parsed = F.transform(blocks, J.parse_json)
     as_list = F.transform(parsed, lambda v: F.coalesce(
         F.when(F.lit(allow_lists) if isinstance(allow_lists, bool) else allow_lists,
                F.try_variant_get(v, "$", "array<variant>")),
@@ -82,8 +82,13 @@ _SENIORITY_WORD = re.compile(r"(junior|mid|regular|senior|expert)", re.I)
 FLAT_SECTIONS = {"must_have": "Kogo poszukujemy", "responsibilities": "Czym będziesz się zajmować"}
 
 
+def _named(name: str):
+    """An element of this name, or one with it in its class: the board has used both."""
+    return any_of(tag_is(name), class_has(name))
+
+
 def _flat_section(page: Page, label: str):
-    for block in page.all(class_has("offer-details-details")):
+    for block in page.all(_named("offer-details-details")):
         title = block.attrs.get("sectiontitle")
         heading = None
         if title is None:
@@ -128,7 +133,8 @@ def flat_page_fields(html: str | None) -> dict:
             if _SENIORITY_WORD.search(text):
                 badge = text
                 break
-    skills = [collapse(s.text()) for b in blocks for s in b.find_all(tag_is("span"))]
+    requirements = page.all(_named("offer-details-requirements"))
+    skills = [collapse(s.text()) for b in requirements for s in b.find_all(tag_is("span"))]
     return {
         "h1": collapse(h1.text()) if h1 is not None else None,
         "h1_link": collapse(h1_link.text()) if h1_link is not None else None,
@@ -137,7 +143,7 @@ def flat_page_fields(html: str | None) -> dict:
         "category": _icon_span(page, "fa-layer-group"),
         "salary": collapse(salary_span.text()) if salary_span is not None else None,
         "seniority": badge,
-        "has_requirements": bool(blocks),
+        "has_requirements": bool(requirements),
         "skills": skills,
         "must_have": _flat_section(page, FLAT_SECTIONS["must_have"]) or None,
         "responsibilities": _flat_section(page, FLAT_SECTIONS["responsibilities"]) or None,
@@ -273,17 +279,25 @@ LISTING_SECTIONS = {
 }
 
 
-def _heading_section(page: Page, labels) -> str:
-    for label in labels:
-        for hn in ("h2", "h3", "h4"):
-            for h in page.all(tag_is(hn)):
-                if label.lower() in h.stripped_text(" ").lower():
-                    sib = h.next_sibling_element()
-                    if sib is not None:
-                        txt = sib.stripped_text("\n")
-                        if txt:
-                            return txt.strip()
-    return ""
+HEADING_RANKS = {"h2": 0, "h3": 1, "h4": 2}
+
+
+def _headed_texts(page: Page) -> list[tuple[int, int, str, str]]:
+    """Rank, position, lower-case heading and text after it, of every heading that text follows."""
+    found = []
+    for position, node in enumerate(page.elements):
+        following = node.next_sibling_element() if node.tag in HEADING_RANKS else None
+        body = following.stripped_text("\n").strip() if following is not None else ""
+        if body:
+            found.append((HEADING_RANKS[node.tag], position, node.stripped_text(" ").lower(), body))
+    return found
+
+
+def _section_text(headed: list[tuple[int, int, str, str]], labels) -> str | None:
+    """The text under the best heading: by order of the labels, then rank, then position."""
+    matches = [(choice, rank, position, body) for choice, label in enumerate(labels)
+               for rank, position, heading, body in headed if label.lower() in heading]
+    return min(matches)[-1] if matches else None
 
 
 def listing_page_fields(html: str | None) -> dict:
@@ -303,9 +317,8 @@ def listing_page_fields(html: str | None) -> dict:
                     break
                 p = p.parent
     out["skills"] = skill_items
-    for name, labels in LISTING_SECTIONS.items():
-        out[name] = _heading_section(page, labels) or None
-    return out
+    headed = _headed_texts(page)
+    return out | {name: _section_text(headed, labels) for name, labels in LISTING_SECTIONS.items()}
 
 
 LISTING_SCHEMA = ("title STRING, company STRING, location STRING, salary STRING, skills ARRAY<STRING>, "
@@ -320,7 +333,10 @@ def listing_cards(html: str | None, base_url: str) -> list[dict]:
         href = card.attrs.get("href")
         if href is None or not href.strip():
             continue
-        out.append({"position": pos, "link": urljoin(base_url, href.strip())})
+        try:
+            out.append({"position": pos, "link": urljoin(base_url, href.strip())})
+        except ValueError:  # not an address, such as one with an open bracket
+            continue
     return out
 
 

@@ -83,23 +83,24 @@ class SilverPublisher:
 
     def _publish(self, changed: DataFrame, epoch: int) -> None:
         spark = changed.sparkSession
-        winners = changed.select("source", "fingerprint", "w.ingested_at", "w.payload")
-        api = with_all_columns(shape_api_rows(winners.where(F.col("source") == API_BOARD),
-                                              self.categories, self.prefix))
-        flat = shape_flat_rows(winners.where(F.col("source") == FLAT_BOARD)).select(*SILVER_COLUMNS)
+        newest = {board: changed.where(F.col(board).isNotNull())
+                  .select(F.lit(board).alias("source"), "fingerprint", f"{board}.ingested_at", f"{board}.payload")
+                  for board in (API_BOARD, FLAT_BOARD)}
+        api = with_all_columns(shape_api_rows(newest[API_BOARD], self.categories, self.prefix))
+        flat = shape_flat_rows(newest[FLAT_BOARD]).select(*SILVER_COLUMNS)
         keys = broadcast_if_small(changed.select(F.col("fingerprint").alias("job_key")).distinct(),
                                   self.max_broadcast_keys)
-        previous_path = sinks.current_version(spark, self.out_root)
+        previous_path = sinks.current_version(spark, self.out_root, before_batch=epoch)
         previous = sinks.read_silver(spark, previous_path) if previous_path else self.silver
         base = (previous.join(keys, "job_key", "left_anti")
                 .unionByName(self.silver.join(keys, "job_key", "left_semi")))
         table = merge_touch(base, unique_per_key(api.unionByName(flat)))
-        path = os.path.join(self.out_root, f"batch={epoch}")
+        path = sinks.new_version(self.out_root)
         (sinks.require_not_null(table, sinks.SILVER_REQUIRED, "silver")
          .withColumn("ingest_day", utc_date(F.col("ingested_at")))
          .hint("rebalance", "ingest_day")
-         .write.mode("overwrite").partitionBy("ingest_day").parquet(path))
-        sinks.switch_version(spark, self.out_root, path)
+         .write.partitionBy("ingest_day").parquet(path))
+        sinks.switch_version(spark, self.out_root, path, epoch)
 
 
 def start_silver_upkeep(spark: SparkSession, bronze_folder: str, silver: DataFrame, categories: DataFrame,
@@ -108,8 +109,9 @@ def start_silver_upkeep(spark: SparkSession, bronze_folder: str, silver: DataFra
     """Start the stream that keeps the shared silver table current."""
     bronze = read_bronze_stream(spark, bronze_folder, file_glob, files_per_trigger)
     latest = (bronze.where(has_key(F.col("fingerprint")) & F.col("source").isin(API_BOARD, FLAT_BOARD))
-              .groupBy("source", "fingerprint")
-              .agg(F.max(F.struct("ingested_at", "payload")).alias("w")))
+              .groupBy("fingerprint")
+              .agg(*[F.max(F.when(F.col("source") == board, F.struct("ingested_at", "payload"))).alias(board)
+                     for board in (API_BOARD, FLAT_BOARD)]))
     publisher = SilverPublisher(silver, categories, os.path.join(out_dir, "silver"), prefix)
     writer = (latest.writeStream.outputMode("update").foreachBatch(publisher)
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
@@ -143,21 +145,21 @@ class NewOfferCounts:
 
     def _publish(self, changed: DataFrame, epoch: int) -> None:
         spark = changed.sparkSession
-        previous = sinks.current_version(spark, self.keys_root)
+        previous = sinks.current_version(spark, self.keys_root, before_batch=epoch)
         keys = changed.select("source", "fingerprint", "first_seen")
         if previous:
             old = spark.read.schema(KEY_TABLE_SCHEMA).parquet(previous)
             touched = broadcast_if_small(keys.select("source", "fingerprint"), self.max_broadcast_keys)
             keys = old.join(touched, ["source", "fingerprint"], "left_anti").unionByName(keys)
-        keys_path = os.path.join(self.keys_root, f"batch={epoch}")
-        keys.write.mode("overwrite").parquet(keys_path)
+        keys_path = sinks.new_version(self.keys_root)
+        keys.write.parquet(keys_path)
         table = spark.read.schema(KEY_TABLE_SCHEMA).parquet(keys_path)
         counts = (table.groupBy("source", utc_date(F.col("first_seen")).alias("day"))
                   .agg(F.count(F.lit(1)).alias("new_offers")))
-        counts_path = os.path.join(self.counts_root, f"batch={epoch}")
-        counts.write.mode("overwrite").parquet(counts_path)
-        sinks.switch_version(spark, self.keys_root, keys_path)
-        sinks.switch_version(spark, self.counts_root, counts_path)
+        counts_path = sinks.new_version(self.counts_root)
+        counts.write.parquet(counts_path)
+        sinks.switch_version(spark, self.keys_root, keys_path, epoch)
+        sinks.switch_version(spark, self.counts_root, counts_path, epoch)
 
 
 KEY_TABLE_SCHEMA = "source STRING, fingerprint STRING, first_seen TIMESTAMP"

@@ -194,3 +194,10 @@ def test_utc_helpers_ignore_session_zone(spark, zone):
 
 def test_trim_ws_unicode(spark):
     assert one_col(spark, [" x　", "\tx\n"], trim_ws) == ["x", "x"]
+
+
+def test_text_after_a_json_value_makes_it_invalid(spark):
+    texts = ['{"a":1}', ' {"a":[1,{"b":2}]} ', '{"a":1} xyz', '{"a":1};', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', None, ""]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    good = [r.i for r in rows.where(J.parse_object(F.col("t")).isNotNull()).orderBy("i").collect()]
+    assert good == [0, 1]

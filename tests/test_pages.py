@@ -123,3 +123,22 @@ def test_listing_offer_validation(spark):
     assert (ok.title, ok.location, ok.work_mode, ok.tech_stack, ok.error) == ("Dev", "Kraków", "unspecified", ["Go"], None)
     assert ok.offer_description == "fully remote"
     assert got["ftp://d/x"].error == "url" and got["https://d/2"].error == "no_html"
+
+
+def test_malformed_card_link_skips_its_card_only():
+    html = '<a class="posting-list-item" href="http://[x/y">a</a><a class="posting-list-item" href="/job/b">b</a>'
+    assert [c["link"] for c in X.listing_cards(html, "https://board.example/")] == ["https://board.example/job/b"]
+
+
+def test_first_board_reads_both_of_its_markups():
+    body = '<{0}><span>Spark</span></{1}><{2} sectiontitle="Wymagania"><div class="html-card">SQL</div></{3}>'
+    classes = body.format('div class="offer-details-requirements"', "div", 'div class="offer-details-details"', "div")
+    names = body.format(*["offer-details-requirements"] * 2, *["offer-details-details"] * 2)
+    assert X.flat_page_fields(classes) == X.flat_page_fields(names)
+    assert X.flat_page_fields(names)["skills"] == ["Spark"]
+
+
+def test_section_follows_label_order_then_heading_rank():
+    html = "<h3>Must have</h3><p>second</p><h4>Obowiązkowe</h4><p>first</p><h2>Mile widziane</h2><p></p><h4>Nice to have</h4><p>x</p>"
+    fields = X.listing_page_fields(html)
+    assert (fields["must_have"], fields["nice_to_have"], fields["responsibilities"]) == ("first", "x", None)

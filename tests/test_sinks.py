@@ -13,9 +13,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.plans import messages
 from hirelake.sources import links as L
 from hirelake.sources import sinks
 from hirelake.sources.tables import BRONZE_SCHEMA, SILVER_SCHEMA
+from hirelake.streaming import ingest
 
 UTC = dt.timezone.utc
 
@@ -170,3 +172,33 @@ def test_category_seed_overwrites(spark, scratch):
     rows = {r.category_id: r.category_name for r in back.collect()}
     assert back.count() == 25 and len(rows) == 25
     assert rows[5] == "Python" and rows[19] == "Data"
+
+
+def test_published_api_offers_load_and_a_second_replay_loads_again(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    topic = os.path.join(scratch, "topic")
+    messages.publish_api_offers_job(spark, tables, out_dir=topic)
+    keys = {r[0] for r in spark.read.parquet(topic).where("fingerprint <> ''").select("fingerprint").collect()}
+    ingest.start_bronze_ingest(spark, topic, os.path.join(scratch, "out")).awaitTermination()
+    loaded = ingest.read_loaded_bronze(spark, os.path.join(scratch, "out"))
+    assert keys and {r[0] for r in loaded.where("fingerprint <> ''").select("fingerprint").collect()} == keys
+    ids = []
+    for run in "12":
+        messages.encode_envelope_job(spark, tables, out_dir=os.path.join(scratch, run))
+        ids.append({r[0] for r in spark.read.parquet(os.path.join(scratch, run)).select("message_id").collect()})
+    assert not ids[0] & ids[1]
+
+
+def test_earlier_version_stays_readable_and_a_damaged_pointer_is_an_error(spark, scratch):
+    assert sinks.current_version(spark, scratch) is None
+    sinks.switch_version(spark, scratch, "one", batch=0)
+    sinks.switch_version(spark, scratch, "two", batch=1)
+    assert sinks.current_version(spark, scratch) == "two"
+    assert sinks.current_version(spark, scratch, before_batch=1) == "one"
+    newest = os.path.join(scratch, sinks.POINTER, "switch=2")
+    os.makedirs(newest)
+    assert sinks.current_version(spark, scratch) == "two"
+    with open(os.path.join(newest, "part-0.json"), "w") as f:
+        f.write("cut off")
+    with pytest.raises(ValueError):
+        sinks.current_version(spark, scratch)

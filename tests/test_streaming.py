@@ -155,3 +155,55 @@ def test_silver_upkeep_follows_changing_newest_rows(spark, scratch):
         expected = {r.job_key: (r.title, r.ingested_at) for r in expected_df.collect()}
         assert got == expected
     assert set(got) == {"x", "y", "z"} and got["x"][0] == "X3" and got["y"][0] == "old"
+
+
+def _delivery(message_id, attempt, minute, envelope, day=3):
+    """A made-up topic delivery; ``envelope`` None gives data that cannot be decoded."""
+    data = base64.b64encode(json.dumps(envelope).encode()).decode() if envelope else "%%%"
+    return message_id, dt.datetime(2026, 11, day, 6, minute), attempt, data
+
+
+def _envelope(key, source="justjoinit"):
+    return {"source": source, "payload": {"title": "t"}, "ingested_at": "2026-11-03T06:00:00Z", "fingerprint": key}
+
+
+def _topic(spark, folder, *files):
+    for number, rows in enumerate(files):
+        path = os.path.join(folder, f"in-{number}")
+        spark.createDataFrame(rows, TOPIC).coalesce(1).write.parquet(path)
+        part = next(f for f in os.listdir(path) if f.endswith(".parquet"))
+        os.makedirs(os.path.join(folder, "topic"), exist_ok=True)
+        target = os.path.join(folder, "topic", f"{number}.parquet")
+        os.link(os.path.join(path, part), target)
+        os.utime(target, (1_700_000_000 + number, 1_700_000_000 + number))
+    return os.path.join(folder, "topic")
+
+
+def test_good_delivery_after_a_rejected_one_is_loaded(spark, scratch):
+    topic = _topic(spark, scratch, [_delivery("m1", 1, 0, None), _delivery("m2", 1, 0, None)],
+                   [_delivery("m1", 2, 5, _envelope("k1")), _delivery("m2", 2, 5, None), _delivery("m1", 3, 9, _envelope("k1"))])
+    out = os.path.join(scratch, "out")
+    ingest.start_bronze_ingest(spark, topic, out, files_per_trigger=1).awaitTermination()
+    assert [r.fingerprint for r in ingest.read_loaded_bronze(spark, out).collect()] == ["k1"]
+    rejected = sorted((r.message_id, r.delivery_attempt) for r in ingest.read_quarantine(spark, out).collect())
+    assert rejected == [("m1", 1), ("m2", 1), ("m2", 2)]
+
+
+def test_late_and_keyless_messages_survive_redelivery_suppression(spark, scratch):
+    topic = _topic(spark, scratch, [_delivery("a", 1, 0, _envelope("k"), 5)], [_delivery("b", 1, 3, _envelope("k"), 5)],
+                   [_delivery("c", 1, 0, _envelope("k"), 3), _delivery("d", 1, 0, _envelope(None), 3)])
+    out = os.path.join(scratch, "out")
+    kept = ingest.dedupe_redelivery(E.decode_envelope(ingest.read_topic_stream(spark, topic, files_per_trigger=1)))
+    (kept.writeStream.trigger(availableNow=True).option("checkpointLocation", os.path.join(scratch, "cp"))
+     .format("parquet").start(out).awaitTermination())
+    assert sorted(r.message_id for r in spark.read.parquet(out).collect()) == ["a", "c", "d"]
+
+
+def test_repeated_batch_gives_the_same_counts(spark, scratch):
+    counts = upkeep.NewOfferCounts(scratch)
+    day = dt.datetime(2026, 11, 3)
+    batch = lambda *keys: spark.createDataFrame([("justjoinit", k, day) for k in keys], upkeep.KEY_TABLE_SCHEMA)
+    counts(batch("a"), 0)
+    counts(batch("b", "c"), 1)
+    counts(batch("b", "c"), 1)
+    assert [r.new_offers for r in upkeep.read_new_offer_counts(spark, scratch).collect()] == [3]
