@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import read, stored
+from hirelake.llm.common import read, sample_by_key, stored
 from hirelake.llm.files import create, discard, view
 from hirelake.session import fresh_dir, ship_package
 
@@ -236,9 +236,9 @@ def archive_pages(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
     The dictionary is trained on at most ``DICTIONARY_PAGES`` pages, those
     whose ids have the smallest hashes.
     """
-    sample = (pages.select("page_id", F.substring("html", 1, 20_000).alias("html")).where("html is not null")
-              .orderBy(F.xxhash64("page_id"), "page_id").limit(DICTIONARY_PAGES).collect())
-    return write_archives(page_records(pages), folder, train_dictionary([r.html.encode() for r in sample]), date)
+    sample = (sample_by_key(pages.where("html is not null"), "page_id", DICTIONARY_PAGES)
+              .select("page_id", F.substring("html", 1, 20_000).alias("html")).collect())
+    return write_archives(page_records(pages), folder, train_dictionary([r.html.encode() for r in sorted(sample)]), date)
 
 
 def page_archives_job(spark: SparkSession, folder: str) -> DataFrame:

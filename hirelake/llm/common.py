@@ -34,6 +34,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_by_key(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """The rows with the ``rows`` smallest hashes of their keys, null keys left out.
+
+    The keys are picked first, on their own, so that no task sends whole
+    rows to the driver that the sample then does not use.
+    """
+    keys = df.where(F.col(key).isNotNull()).select(key).orderBy(F.xxhash64(key), key).limit(rows).collect()
+    return df.where(F.col(key).isin([row[0] for row in keys]))
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text, empty where it is null."""
     return F.coalesce(F.col(column), F.lit(""))

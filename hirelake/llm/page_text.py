@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import read_spread
+from hirelake.llm.common import read_spread, sample_by_key
 from hirelake.session import ship_package
 
 PATH_SIZE, WORD_SIZE, OTHER_SIZE, HIDDEN = 64, 16, 4, 16
@@ -339,9 +339,9 @@ def fit_page_labeller(pages: DataFrame, text: str = "html", key: str = "page_id"
     Those with the smallest hashes of their keys are taken, and of each at
     most ``TRAINING_CHARS`` characters.
     """
-    sample = (pages.where(F.col(text).isNotNull()).select(key, F.substring(text, 1, TRAINING_CHARS).alias("html"))
-              .orderBy(F.xxhash64(key), key).limit(TRAINING_PAGES).collect())
-    texts = [block.text for row in sample for block in page_blocks(row.html)] or ["text"]
+    sample = (sample_by_key(pages.where(F.col(text).isNotNull()), key, TRAINING_PAGES)
+              .select(key, F.substring(text, 1, TRAINING_CHARS).alias("html")).collect())
+    texts = [block.text for row in sorted(sample) for block in page_blocks(row.html)] or ["text"]
     rng = np.random.default_rng(11)
     made = [made_up_page(texts, rng) for _ in range(MADE_UP_PAGES)]
     return train_labeller([(block_vectors(blocks), labels) for blocks, labels in made])
