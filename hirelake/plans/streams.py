@@ -8,8 +8,12 @@ returns the published result.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.plans.messages import publish_api_offers_job
 from hirelake.plans.silver import DEFAULT_OFFER_PREFIX
 from hirelake.session import fresh_dir, state_partitions
 from hirelake.sources import envelope as E
@@ -36,6 +40,22 @@ def ingest_topic_to_bronze_job(spark: SparkSession, base_dir: str, out_dir: str
     return ingest.read_loaded_bronze(spark, out)
 
 
+def load_api_history_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All stored API responses brought into bronze: keyed, published to a topic and loaded from it.
+
+    The offers of every run of this job become further files of the topic
+    under ``out_dir``.  Their message ids repeat when the same responses
+    are loaded again, so the loader adds nothing.
+    """
+    out = out_dir or fresh_dir(spark, "api-history")
+    topic = os.path.join(out, "topic")
+    publish_api_offers_job(spark, base_dir, os.path.join(topic, f"run-{uuid.uuid4().hex}"))
+    with state_partitions(spark):
+        query = ingest.start_bronze_ingest(spark, os.path.join(topic, "*"), out)
+    _finish(query)
+    return ingest.read_loaded_bronze(spark, out)
+
+
 def dedupe_redelivery_job(spark: SparkSession, base_dir: str, horizon_minutes: int = 10,
                           out_dir: str | None = None) -> DataFrame:
     """Decoded deliveries without quick repeats of the same keyed message."""

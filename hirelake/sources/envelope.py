@@ -24,20 +24,21 @@ DEFAULT_TABLE_MAP = {
 BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
-def encode_envelope(df: DataFrame, source: Column | None = None, keep=()) -> DataFrame:
-    """One JSON envelope per row whose payload is a JSON object, as ``value``.
+def envelope_text(payload: Column) -> Column:
+    """The JSON envelope of a bronze row around its parsed payload.
 
-    The payload is nested as an object, the time written as UTC text to
-    the second, and a NULL fingerprint written as JSON null.  Columns in
-    ``keep`` are carried alongside.
+    The payload is nested as the value it is, the time written as UTC text
+    to the second, and NULLs written as JSON null.
     """
+    envelope = F.struct("source", payload.alias("payload"),
+                        format_utc_seconds(F.col("ingested_at")).alias("ingested_at"), "fingerprint")
+    return F.to_json(envelope, {"ignoreNullFields": "false"})
+
+
+def encode_envelope(df: DataFrame) -> DataFrame:
+    """One JSON envelope per row whose payload is a JSON object, as ``value``."""
     v = J.parse_object(F.col("payload"))
-    envelope = F.struct((source if source is not None else F.col("source")).alias("source"),
-                        v.alias("payload"),
-                        format_utc_seconds(F.col("ingested_at")).alias("ingested_at"),
-                        F.col("fingerprint").alias("fingerprint"))
-    return (df.where(v.isNotNull())
-            .select(*keep, F.to_json(envelope, {"ignoreNullFields": "false"}).alias("value")))
+    return df.where(v.isNotNull()).select(envelope_text(v).alias("value"))
 
 
 def to_message_data(value: Column) -> Column:

@@ -13,7 +13,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.plans import messages
+from hirelake.plans import messages, streams
 from hirelake.sources import links as L
 from hirelake.sources import sinks
 from hirelake.sources.tables import BRONZE_SCHEMA, SILVER_SCHEMA
@@ -132,15 +132,16 @@ def test_sitemap_entries(spark):
          '<url><loc>  https://b/offer/1  </loc></url><url><loc>https://b/company/2?a=1&amp;b=2</loc></url>'
          '<url><loc></loc></url><url><loc>https://b/offer/1</loc></url></urlset>'),
         ("d2", dt.datetime(2026, 1, 1, tzinfo=UTC),
-         '<sitemapindex><sitemap><loc>https://b/s1.xml</loc></sitemap></sitemapindex>'),
+         '<sitemapindex><sitemap><loc>https://b/s1.xml</loc></sitemap><group><part><url><loc>\nhttps://b/deep\t</loc>'
+         '</url></part></group><loc>https://b/no-parent</loc></sitemapindex>'),
         ("d3", dt.datetime(2026, 1, 1, tzinfo=UTC), '<urlset><url><loc>https://b/offer/9</loc></url>'),
     ], "url STRING, fetched_at TIMESTAMP, xml STRING")
-    got = sorted((r.doc_url, r.kind, r.loc) for r in L.sitemap_entries(docs).collect())
+    got = sorted((r.doc_url, r.kind, r.loc) for r in L.sitemap_entries(L.parse_sitemaps(docs)).collect())
     assert got == [("d1", "url", "https://b/company/2?a=1&b=2"), ("d1", "url", "https://b/offer/1"),
-                   ("d1", "url", "https://b/offer/1"), ("d2", "sitemap", "https://b/s1.xml")]
-    offers = sorted(r.loc for r in L.sitemap_entries(docs, contains="/offer/").collect())
+                   ("d1", "url", "https://b/offer/1"), ("d2", "sitemap", "https://b/s1.xml"), ("d2", "url", "https://b/deep")]
+    offers = sorted(r.loc for r in L.sitemap_entries(L.parse_sitemaps(docs), contains="/offer/").collect())
     assert offers == ["https://b/offer/1", "https://b/offer/1"]
-    assert [r.doc_url for r in L.unparseable_sitemaps(docs).collect()] == ["d3"]
+    assert [r.doc_url for r in L.parse_sitemaps(docs).where("locations IS NULL").collect()] == ["d3"]
 
 
 def test_offer_snapshot_rerun_replaces_only_its_day(spark, data_root, scratch):
@@ -189,6 +190,35 @@ def test_published_api_offers_load_and_a_second_replay_loads_again(spark, data_r
     assert not ids[0] & ids[1]
 
 
+def api_tables(spark, folder):
+    """One made-up API response whose offers are of every JSON type, and an unreadable one."""
+    at = dt.datetime(2026, 5, 1, 6, 0, 0, 700_000, tzinfo=UTC)
+    offers = '[{"guid": "g1", "x": null}, {"guid": "g1", "x": 2}, {"slug": "s"}, "text", [1], null]'
+    spark.createDataFrame([("u1", at, f'{{"data": {offers}}}'), ("u2", at, "{"),
+                           ("u3", at + dt.timedelta(days=1), '{"data": [{"guid": "g1", "x": null}]}')],
+                          "url STRING, fetched_at TIMESTAMP, body STRING").write.parquet(f"{folder}/api_responses.parquet")
+
+
+def test_every_element_of_a_response_is_published(spark, scratch):
+    api_tables(spark, scratch)
+    rows = messages.publish_api_offers_job(spark, scratch).where("url = 'u1'").orderBy("position").collect()
+    assert [json.loads(r.payload) for r in rows] == [{"guid": "g1", "x": None}, {"guid": "g1", "x": 2}, {"slug": "s"},
+                                                     "text", [1], None]
+    assert all(len(r.fingerprint) == 40 for r in rows)
+
+
+def test_api_history_loads_once(spark, scratch):
+    api_tables(spark, scratch)
+    out = os.path.join(scratch, "out")
+    once = streams.load_api_history_job(spark, scratch, out).collect()
+    # "text" and [1] have no fields, so they share the key of an offer without title and company.
+    assert len(once) == 4 and len({(r.fingerprint, r.ingested_at) for r in once}) == 4
+    assert {str(r.ingest_date) for r in once} == {"2026-05-01", "2026-05-02"}
+    assert all(r.source == "justjoinit" and r.ingested_at.microsecond == 0 for r in once)
+    assert [r.reject_reason for r in ingest.read_quarantine(spark, out).collect()] == ["payload"]
+    assert sorted(streams.load_api_history_job(spark, scratch, out).collect()) == sorted(once)
+
+
 def test_earlier_version_stays_readable_and_a_damaged_pointer_is_an_error(spark, scratch):
     assert sinks.current_version(spark, scratch) is None
     sinks.switch_version(spark, scratch, "one", batch=0)
