@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import read, stored, word_count
+from hirelake.llm.common import read, word_count
 from hirelake.llm.contamination import without_items
 from hirelake.llm.mixing import mixed_documents
 from hirelake.llm.near_copies import keep_one_per_group
 from hirelake.llm.shards import assign_shards
 from hirelake.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
+from hirelake.sources.tables import stored
 
 SHARDS = 8
 

@@ -26,9 +26,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import read, sample_by_key, stored
+from hirelake.llm.common import read, sample_by_key
 from hirelake.llm.files import create, discard, view
 from hirelake.session import fresh_dir, ship_package
+from hirelake.sources.tables import stored
 
 DICTIONARY_MAGIC = 0x184D2A5D
 FRAME_MAGIC = b"\x28\xb5\x2f\xfd"

@@ -1,11 +1,10 @@
-"""Steps that the corpus jobs share: reading tables and writing intermediate ones."""
+"""Steps that the corpus jobs share: reading tables and texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.session import fresh_dir
 from hirelake.sources.tables import spread, table_path
 
 # ASCII white space: every text is cut into words at runs of these characters.
@@ -23,17 +22,6 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read(spark, folder, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Later steps read the files instead of computing the rows again, also
-    after an executor is lost, and the planner knows the table's size.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def sample_by_key(df: DataFrame, key: str, rows: int) -> DataFrame:
     """The rows with the ``rows`` smallest hashes of their keys, null keys left out.
 

@@ -20,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import SPACE, read, stored
+from hirelake.llm.common import SPACE, read
 from hirelake.operators.sizing import broadcast_if_small
+from hirelake.sources.tables import stored
 
 WIDTH = 5
 SHORT_ITEM = 10

@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import read, stored, word_count
+from hirelake.llm.common import read, word_count
+from hirelake.sources.tables import stored
 
 BLOCKS_AT_LEAST = 256
 DOCUMENTS_PER_BLOCK = 16_384

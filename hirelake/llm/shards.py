@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import read, stored, text_or_empty
+from hirelake.llm.common import read, text_or_empty
+from hirelake.sources.tables import stored
 
 SLICES_PER_SHARD = 4096
 SLOT_BUCKETS = 256
