@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from hirelake.session import ship_package
+from hirelake.sources.tables import stored
 
 _WORD_BREAK = re.compile(r"[\s\x1c-\x1f]+")
 _SIG_SIZE = 100
@@ -77,10 +78,11 @@ def near_duplicates(docs: DataFrame, key: str, text: str, threshold: float = 0.9
     """
     assert bands * rows <= _SIG_SIZE
     ship_package(docs.sparkSession)
-    sets = (docs.select(F.col(key).alias("key"), shingles_and_signature(F.col(text)).alias("s"))
-            .select("key", "s.sh", "s.sig")
-            .where(F.size("sh") > 0)
-            .withColumn("set_id", F.xxhash64("sh")))
+    # Written once: every step below would otherwise cut the texts into shingles again.
+    sets = stored(docs.select(F.col(key).alias("key"), shingles_and_signature(F.col(text)).alias("s"))
+                  .select("key", "s.sh", "s.sig")
+                  .where(F.size("sh") > 0)
+                  .withColumn("set_id", F.xxhash64("sh")), "shingle-sets")
     reps = sets.groupBy("set_id").agg(F.first("sh").alias("sh"), F.first("sig").alias("sig"))
     band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                             lambda j: F.xxhash64(j, F.slice(F.col("sig"), j * rows + 1, rows)))

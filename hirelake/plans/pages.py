@@ -337,34 +337,33 @@ def collect_listing_links_job(spark: SparkSession, base_dir: str, base_url: str
 
 # ----------------------------------------------------------------------------- offer snapshots
 
-SNAPSHOT_SCHEMA = ("level STRING, snapshot_date DATE, collected_at STRING, scraped_at TIMESTAMP, "
-                   "offers ARRAY<STRUCT<url:STRING,title:STRING,company:STRING,location:STRING,work_mode:STRING,"
-                   "tech_stack:ARRAY<STRING>,salaries:" + SALARIES_TYPE + ",must_have:STRING,nice_to_have:STRING,"
-                   "responsibilities:STRING,offer_description:STRING,error:STRING>>, offer_count INT")
+SNAPSHOT_OFFER = ["url", "title", "company", "location", "work_mode", "tech_stack", "salaries", "must_have",
+                  "nice_to_have", "responsibilities", "offer_description", "error"]
+SNAPSHOT_SCHEMA = ("level STRING, snapshot_date DATE, collected_at STRING, scraped_at TIMESTAMP, url STRING, "
+                   "title STRING, company STRING, location STRING, work_mode STRING, tech_stack ARRAY<STRING>, "
+                   f"salaries {SALARIES_TYPE}, must_have STRING, nice_to_have STRING, responsibilities STRING, "
+                   "offer_description STRING, error STRING")
 
 
 def offer_snapshots(pages: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Per level and UTC scrape day, the listing board's offers found through the latest manifests.
+    """The listing board's offers found through the latest manifests, by level and UTC scrape day.
 
     Offers are matched to manifest links by exact URL; an offer listed
     under several levels appears in each level's snapshot.
     """
     links = (L.http_links(L.latest_manifests(manifests))
              .join(manifests.select("path", "collected_at"), "path")
-             .select("level", "collected_at", F.col("link").alias("url")).distinct())
+             .groupBy("level", F.col("link").alias("url")).agg(F.max("collected_at").alias("collected_at")))
     offers = listing_offers(pages.where(F.col("site") == LISTING_SITE))
-    cols = ["url", "title", "company", "location", "work_mode", "tech_stack", "salaries", "must_have",
-            "nice_to_have", "responsibilities", "offer_description", "error"]
-    joined = offers.join(links, "url").withColumn("snapshot_date", utc_date(F.col("fetched_at")))
-    return (joined.groupBy("level", "snapshot_date")
-            .agg(F.max("collected_at").alias("collected_at"), F.max("fetched_at").alias("scraped_at"),
-                 F.array_sort(F.collect_list(F.struct(*cols))).alias("offers"))
-            .withColumn("offer_count", F.size("offers").cast("int")))
+    return offers.join(links, "url").select(
+        "level", utc_date(F.col("fetched_at")).alias("snapshot_date"), "collected_at",
+        F.col("fetched_at").alias("scraped_at"), *SNAPSHOT_OFFER)
 
 
 def write_offer_snapshots(snapshots: DataFrame, path: str) -> None:
-    """Write snapshots as JSON under ``level=/snapshot_date=``; a rerun replaces those days only."""
-    (snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write snapshots as a JSON line per offer under ``level=/snapshot_date=``; a rerun replaces those days only."""
+    (snapshots.hint("rebalance", "level", "snapshot_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", "false").partitionBy("level", "snapshot_date").json(path))
 
 
@@ -374,5 +373,5 @@ def write_offer_snapshot_job(spark: SparkSession, base_dir: str, out_dir: str |
     snapshots = offer_snapshots(t.spread("offer_pages"), L.parse_manifests(t.manifest_files))
     path = out_dir or fresh_dir(spark, "offer-snapshots")
     write_offer_snapshots(snapshots, path)
-    return spark.read.schema(SNAPSHOT_SCHEMA).json(path).select(
-        "level", "snapshot_date", "collected_at", "scraped_at", "offers", "offer_count")
+    return spark.read.schema(SNAPSHOT_SCHEMA).json(path).select("level", "snapshot_date", "collected_at", "scraped_at",
+                                                                *SNAPSHOT_OFFER)

@@ -24,7 +24,7 @@ WORD_BREAK = r"(?U)[^\w+#.]+"
 def offer_terms(df: DataFrame) -> DataFrame:
     """Lower-cased title words plus lower-cased skills, as one term list."""
     words = F.filter(F.split(F.lower(F.coalesce("title", F.lit(""))), WORD_BREAK), lambda w: w != F.lit(""))
-    skills = F.transform(F.coalesce("tech_stack", F.array().cast("array<string>")),
+    skills = F.transform(F.array_compact(F.coalesce("tech_stack", F.array().cast("array<string>"))),
                          lambda s: F.concat(F.lit("skill:"), F.lower(F.trim(s))))
     return df.withColumn("terms", F.concat(words, skills))
 
@@ -46,13 +46,16 @@ def predict_categories(model: PipelineModel, labels: list[str], offers: DataFram
     return named.withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
 
 
-def predict_missing_category(silver: DataFrame) -> DataFrame:
-    """Offers without a category, with the category learned from labelled offers."""
-    labelled = silver.where(F.col("category").isNotNull() & (F.trim("category") != ""))
-    missing = silver.where(F.col("category").isNull() | (F.trim("category") == ""))
+def predict_missing_category(offers: DataFrame, *keep: str) -> DataFrame:
+    """Offers without a category, with the category learned from those that have one.
+
+    ``keep`` names the columns that identify an offer in the result.
+    """
+    labelled = offers.where(F.col("category").isNotNull() & (F.trim("category") != ""))
+    missing = offers.where(F.col("category").isNull() | (F.trim("category") == ""))
     model, labels = train_category_model(labelled)
     return predict_categories(model, labels, missing.drop("category")).select(
-        "job_key", "source_name", "title", "predicted_category", "confidence")
+        *keep, "title", "predicted_category", "confidence")
 
 
 def held_out_accuracy(silver: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> tuple[float, float]:
@@ -69,4 +72,9 @@ def held_out_accuracy(silver: DataFrame, test_fraction: float = 0.2, seed: int =
 
 def predict_missing_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted categories for silver offers that lack one."""
-    return predict_missing_category(Tables(spark, base_dir).silver_jobs)
+    return predict_missing_category(Tables(spark, base_dir).silver_jobs, "job_key", "source_name")
+
+
+def complete_labelled_offers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted categories for the offers that editors have not labelled yet."""
+    return predict_missing_category(Tables(spark, base_dir).labelled_offers, "offer_id")

@@ -43,6 +43,7 @@ SCHEMAS = {
     "job_categories": "category_id BIGINT, category_name STRING",
     "silver_jobs": SILVER_SCHEMA,
     "curated_jobs": CURATED_SCHEMA,
+    "labelled_offers": "offer_id BIGINT, title STRING, tech_stack ARRAY<STRING>, category STRING",
 }
 
 SILVER_COLUMNS = ["job_key", "ingested_at", "source_name", "category", "title", "company",

@@ -1,6 +1,6 @@
 """Near-duplicate search against brute force, and category prediction on held-out rows.
 
-All offers here are made up for the tests.
+Most offers here are made up for the tests.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import random
 
 from hirelake.operators.similarity import near_duplicates
 from hirelake.plans.predict import held_out_accuracy
+from hirelake.sources.tables import Tables
 
 VOCAB = [f"w{i}" for i in range(400)]
 
@@ -46,6 +47,11 @@ def test_near_duplicates_match_brute_force(spark):
         assert abs(s - truth[pair]) < 1e-12
 
 
+def test_categories_of_held_out_labelled_offers(spark, data_root):
+    accuracy, baseline = held_out_accuracy(Tables(spark, f"{data_root}/sf0.01").labelled_offers)
+    assert accuracy > 0.8 > 2 * baseline
+
+
 def test_category_model_beats_majority_on_held_out_rows(spark):
     rnd = random.Random(5)
     topics = {"Data": ["data", "etl", "spark"], "Frontend": ["react", "css", "ui"], "Mobile": ["ios", "android", "app"]}

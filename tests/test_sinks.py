@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,10 +155,9 @@ def test_offer_snapshot_rerun_replaces_only_its_day(spark, data_root, scratch):
     PG.write_offer_snapshots(snapshots, path)
 
     def read():
-        return {(r.level, r.snapshot_date): r.offer_count
-                for r in spark.read.schema(PG.SNAPSHOT_SCHEMA).json(path).collect()}
+        return Counter((r.level, r.snapshot_date) for r in spark.read.schema(PG.SNAPSHOT_SCHEMA).json(path).collect())
     before = read()
-    assert before and sum(before.values()) == snapshots.select(F.sum("offer_count")).first()[0]
+    assert before and sum(before.values()) == snapshots.count()
     level, day = sorted(before)[0]
     one_day = snapshots.where((F.col("level") == level) & (F.col("snapshot_date") == day))
     PG.write_offer_snapshots(one_day, path)
