@@ -39,6 +39,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style noscript template textarea select option head title svg iframe object canvas math".split())
 RAW = frozenset("script style textarea title iframe noscript".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # What ends an open paragraph, list item or cell without a closing tag of its own.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}}
@@ -91,6 +92,11 @@ def page_blocks(page: str | None) -> list[Block]:
         hidden -= sum(tag in UNSEEN for tag, _ in open_tags[index:])
         del open_tags[index:]
 
+    def leave_head():
+        """End an open head, whose end tag may be left out, before what cannot stand in it."""
+        if hidden and open_tags[-1][0] == "head":
+            close(len(open_tags) - 1)
+
     at = 0
     while at < len(page):
         found = _TOKEN.match(page, at)
@@ -98,9 +104,12 @@ def page_blocks(page: str | None) -> list[Block]:
         ending, tag, attributes = found.groups()
         if tag is None:
             text = found[0]
-            if not hidden and (text[0] != "<" or text == "<"):
-                parts.append(text)
-                linked += len(text) if links else 0
+            if text[0] != "<" or text == "<":
+                if hidden and not text.isspace():
+                    leave_head()
+                if not hidden:
+                    parts.append(text)
+                    linked += len(text) if links else 0
             continue
         tag = tag.lower()
         if tag in INLINE:
@@ -117,6 +126,8 @@ def page_blocks(page: str | None) -> list[Block]:
                     break
             continue
         links = 0
+        if tag not in IN_HEAD:
+            leave_head()
         ends = CLOSES.get(tag, set()) | {"p"}
         for index in range(len(open_tags) - 1, -1, -1):
             if open_tags[index][0] in ends:

@@ -68,6 +68,15 @@ def test_page_blocks_of_broken_markup():
     assert page_text.page_blocks(None) == page_text.page_blocks("") == []
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<div>", "plain text"])
+def test_a_head_without_end_tag_hides_nothing_else(start):
+    page = ("<html><head><meta charset=utf-8><title>no</title>\n<template><p>no</p></template><style>no</style>"
+            f"{start}<article><p>Body <b>text</b></p></article>")
+    blocks = page_text.page_blocks(page)
+    assert [b.text for b in blocks] == ["plain text"] * (start == "plain text") + ["Body text"]
+    assert all("head" not in b.path for b in blocks)
+
+
 def test_page_text_is_the_article(spark):
     # The words are made up; each page wraps its article and its surroundings in other containers.
     around = ('<nav><ul><li><a href="/">home</a></li></ul></nav><div class="ad">buy now</div>{}<aside>see also</aside>'
