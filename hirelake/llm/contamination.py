@@ -1,7 +1,7 @@
 """Find benchmark items inside documents, also slightly changed ones.
 
 A document is compared with an item through windows of the item's length
-in words.  Windows and items get a 64-bit SimHash of their five-word
+in words; a document shorter than the item is one window.  Windows and items get a 64-bit SimHash of their five-word
 shingles.  The fingerprint is cut into one block more than the number of
 bits that may differ, so two fingerprints within that radius agree in at
 least one block, and an index of the items by block finds them all.  Each
@@ -93,11 +93,14 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     wide = (docs.select(F.col(key).alias("this_key"), F.split(_plain(F.col(text)), " ").alias("all_words"))
             .join(broadcast_if_small(spots, KEYS_TO_BROADCAST), F.col("this_key").eqNullSafe(F.col("doc_key")))
             .select("doc_key", "all_words", F.explode("spots").alias("spot"))
-            .select("doc_key", "all_words", F.col("spot.n").alias("n"),
-                    F.explode(F.sequence(F.col("spot.start") - slack, F.col("spot.start") + slack)).alias("start")))
-    last = F.size("all_words") - F.col("n")
-    windows = (wide.where(last >= 0).withColumn("start", F.least(F.greatest("start", F.lit(0)), last))
-               .select("doc_key", "start", "n", F.expr("slice(all_words, start + 1, n)").alias("words")))
+            # The share of an item's shingles that a shorter document can hold bounds their similarity.
+            .where((F.size("all_words") - (WIDTH - 1)) / (F.col("spot.n") - (WIDTH - 1)) >= similarity))
+    last = F.greatest(F.size("all_words") - F.col("spot.n"), F.lit(0))
+    starts = F.transform(F.sequence(F.col("spot.start") - slack, F.col("spot.start") + slack),
+                         lambda start: F.least(F.greatest(start, F.lit(0)), last))
+    windows = (wide.select("doc_key", "all_words", F.col("spot.n").alias("n"), F.explode(F.array_distinct(starts)).alias("start"))
+               .select("doc_key", "start", "n", F.expr("slice(all_words, start + 1, n)").alias("words"))
+               .withColumn("n_words", F.size("words")))
     windows = stored(fingerprinted(windows, radius).drop("words"), "windows")
     index = items.select("item", F.col("n").alias("item_n"), F.col("shingles").alias("item_shingles"),
                          F.col("print").alias("item_print"), F.col("blocks").alias("item_blocks"),
@@ -106,14 +109,15 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     first_agreement = F.array_position(F.zip_with("blocks", "item_blocks", lambda a, b: a == b), True) - 1
     near = (looked_up.join(index, (F.col("n") == F.col("item_n")) & (F.col("block") == F.col("item_block"))
                            & (F.col("value") == F.col("item_value")))
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+            # A few shingles more or less can turn more bits than the radius, so short documents are always measured.
+            .where((F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius) | (F.col("n_words") < F.col("n")))
             .where(first_agreement == F.col("block"))
             .withColumn("similarity", weighted_similarity("shingles", "item_shingles"))
             .where(F.col("similarity") >= similarity))
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n"))
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words"))
     return (near.groupBy("doc_key", "item").agg(best.alias("best"))
             .select(F.col("doc_key").alias(key), F.col("item").alias(item_key),
-                    (-F.col("best.before")).cast("long").alias("start_word"), F.col("best.n").cast("long").alias("n_words"),
+                    (-F.col("best.before")).cast("long").alias("start_word"), F.col("best.n_words").cast("long").alias("n_words"),
                     "best.similarity"))
 
 

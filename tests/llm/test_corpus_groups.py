@@ -82,6 +82,18 @@ def test_items_are_found_whole_or_changed_and_nothing_else(spark):
     assert {r.doc_id for r in without_items(docs, bench).collect()} == {3, 4, 5, 6}
 
 
+def test_documents_shorter_than_an_item_are_compared_whole(spark):
+    items = _texts(9, 40, 38) + _texts(10, 40, 9)
+    cut = [" ".join(t.split(" ")[:-1]) for t in items] + [" ".join(t.split(" ")[1:]) for t in items]
+    texts = cut + [" ".join(items[0].split(" ")[:31]), " ".join(items[0].split(" ")[:32])]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    for some in (items, items[:40]):  # with and without short items, which are looked up at every word
+        bench = spark.createDataFrame(list(enumerate(some)), "item_id bigint, text string")
+        found = {(r.doc_id, r.item_id): r for r in find_items(docs, bench).collect()}
+        assert set(found) == {(i, i % 80) for i in range(160) if i % 80 < len(some)} | {(161, 0)}
+        assert found[0, 0].similarity == 33 / 34 and (found[0, 0].start_word, found[0, 0].n_words) == (0, 37)
+
+
 def test_targets_reshare_what_full_sources_cannot_take():
     assert targets([100, 100, 100], [3, 1, 2], 1.5, 2) == [200.0, 250 / 3, 500 / 3]
     assert targets([10, 1000], [3, 1], 1.5, 2) == [20.0, 1495.0]
