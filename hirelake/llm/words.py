@@ -14,7 +14,7 @@ class WordEncoder(dict):
     """Maps a word to its token ids, packed as unsigned integers of ``dtype``.
 
     It fits tokenizers that drop white space, ignore case and never join
-    letters with punctuation; for these the ids of a text are those of its
+    ASCII letters with punctuation; for these the ids of a text are those of its
     words in order, and most words of a corpus have been met before.  The
     memory is emptied when it holds ``REMEMBERED_WORDS`` words.
     """
@@ -30,7 +30,8 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if len(word) > 1 and word[-1] in ",." and word[:-1].isalpha():
+        # Other letters may end in a combining mark once normalised, which the tokenizer joins with what follows.
+        if len(word) > 1 and word[-1] in ",." and word.isascii() and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha():
             lower = word.lower()

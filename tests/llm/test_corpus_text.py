@@ -18,7 +18,7 @@ from hirelake.llm.token_files import read_token_files, write_token_files
 from hirelake.llm.words import default_tokenizer, word_encoder
 
 ODD_TEXTS = [None, "", " \n\n ", "a b c d e a b c d e f", "x\x0by\x0c\rz\x85w\n\nx\nx\n x", "ÉTÉ İSTANBUL ΣΑΣ. don't <|endoftext|>",
-             "one, two. one, two. three!!\n" * 40, "w" * 5000, "tab\tb\r\nc, ,, .. a.b."]
+             "one, two. one, two. three!!\n" * 40, "w" * 5000, "tab\tb\r\nc, ,, .. a.b.", "GELDİ. GELDİ, été."]
 
 
 def _plain_measures(text):
