@@ -42,7 +42,7 @@ SECOND_PERSON = frozenset("you your yours yourself u du dich dir dein deine ihr
 # Digits and signs that stand for letters in disguised words.
 DISGUISES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i",
                            "*": "", "-": "", ".": "", "_": ""})
-OUTSIDE = " \t\r\v\f.,;:!?\"'()[]{}<>*#$%&|/-_=+~`"
+OUTSIDE = ".,;:!?\"'()[]{}<>*#$%&|/-_=+~`"
 CAPITALS, EXCLAIMS, DISGUISED, ADDRESS = 1, 2, 4, 8
 
 
@@ -97,11 +97,11 @@ class WordFacts(dict):
 
 def features(text: str | None, facts: WordFacts) -> list[float]:
     """The feature vector of a whole text; a text without words has zeros only."""
-    words = (text or "").replace("\n", " ").split(" ")
-    codes = np.fromiter(map(facts.__getitem__, words), dtype=np.int64, count=len(words))
-    count = len(codes) - words.count("")
+    words = (text or "").split()
+    count = len(words)
     if not count:
         return [0.0] * 11
+    codes = np.fromiter(map(facts.__getitem__, words), dtype=np.int64, count=count)
     weights = (codes >> 4) / 100
     hits = np.flatnonzero(weights)
     strong = int((weights >= STRONG_WEIGHT).sum())
@@ -127,7 +127,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
             found: Counter[str] = Counter()
             for batch in batches:
                 for text in batch["text"]:
-                    words = {w.strip(OUTSIDE) for w in (text or "").lower().replace("\n", " ").split(" ")}
+                    words = {w.strip(OUTSIDE) for w in (text or "").lower().split()}
                     stems = {w[:n] for w in words for n in STEM_LENGTHS if n <= len(w)}
                     found.update(stems if wanted is None else stems & wanted)
             stems = list(found.items())

@@ -144,6 +144,17 @@ def test_toxicity_features_are_finite(text):
     assert np.isfinite(toxicity.features(text, facts)).all()
 
 
+def test_toxic_words_are_seen_between_any_white_space(spark):
+    # The insults are made up.
+    toxic, other = "you are such scum and vermin", "it was a fine day in town"
+    facts = toxicity.WordFacts(toxicity.Lexicon({"scum": (9, 0), "vermin": (9, 0)}, 9, 90))
+    learn = lambda space: toxicity.learn_lexicon(spark.createDataFrame(
+        [(toxic.replace(" ", space), 1)] * 9 + [(other.replace(" ", space), 0)] * 90, "text string, label int"))
+    assert "vermin" in learn(" ").stems and learn("\t") == learn(" ")
+    for space in ["\t", "\r", "\v", "\f", "\r\n", "\u00a0"]:
+        assert toxicity.features(toxic.replace(" ", space), facts) == toxicity.features(toxic, facts)
+
+
 def test_toxicity_on_held_out_texts(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     scores = toxicity.toxic_documents_job(spark, folder).where("held_out").toPandas()
