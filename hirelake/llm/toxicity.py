@@ -4,7 +4,7 @@ A lexicon of word stems is learned from labelled texts: stems that toxic
 texts hold far more often than others.  Every text then becomes a short
 vector: how dense and how strong its lexicon words are, how close they
 stand to words that address the reader, and its rates of capitals, of
-exclamations and of disguised words.  Boosted trees turn the vector into a
+exclamations, questions and repeated marks, and of disguised words.  Boosted trees turn the vector into a
 score, and an isotonic regression on labelled texts that the trees did not
 see turns the score into a probability.
 """
@@ -12,6 +12,7 @@ see turns the score into a probability.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -43,7 +44,9 @@ SECOND_PERSON = frozenset("you your yours yourself u du dich dir dein deine ihr
 DISGUISES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i",
                            "*": "", "-": "", ".": "", "_": ""})
 OUTSIDE = ".,;:!?\"'()[]{}<>*#$%&|/-_=+~`"
-CAPITALS, EXCLAIMS, DISGUISED, ADDRESS = 1, 2, 4, 8
+CAPITALS, EXCLAIMS, DISGUISED, ADDRESS, ASKS, REPEATS = 1, 2, 4, 8, 16, 32
+MARK_BITS = 6
+_REPEATED = re.compile(r"[.,;:!?]{2}")
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,8 @@ class WordFacts(dict):
                 marks |= DISGUISED
                 weight = max(weight, self.lexicon.weight(plain, self.known))
         marks |= CAPITALS * (len(core) > 1 and core.isupper()) | EXCLAIMS * ("!" in word) | ADDRESS * (lower in SECOND_PERSON)
-        self[word] = value = round(weight * 100) << 4 | marks
+        marks |= ASKS * ("?" in word) | REPEATS * bool(_REPEATED.search(word))
+        self[word] = value = round(weight * 100) << MARK_BITS | marks
         return value
 
 
@@ -100,9 +104,9 @@ def features(text: str | None, facts: WordFacts) -> list[float]:
     words = (text or "").split()
     count = len(words)
     if not count:
-        return [0.0] * 11
+        return [0.0] * 13
     codes = np.fromiter(map(facts.__getitem__, words), dtype=np.int64, count=count)
-    weights = (codes >> 4) / 100
+    weights = (codes >> MARK_BITS) / 100
     hits = np.flatnonzero(weights)
     strong = int((weights >= STRONG_WEIGHT).sum())
     rate = lambda mark: float((codes & mark > 0).sum()) / count
@@ -115,7 +119,7 @@ def features(text: str | None, facts: WordFacts) -> list[float]:
         near = float((gaps <= NEAR_WORDS).mean())
     return [math.log1p(count), len(hits) / count, math.log1p(len(hits)), float(weights.max()),
             float(weights.sum()) / count, strong / count, math.log1p(strong), near,
-            rate(CAPITALS), rate(EXCLAIMS), rate(DISGUISED)]
+            rate(CAPITALS), rate(EXCLAIMS), rate(DISGUISED), rate(ASKS), rate(REPEATS)]
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:

@@ -155,6 +155,12 @@ def test_toxic_words_are_seen_between_any_white_space(spark):
         assert toxicity.features(toxic.replace(" ", space), facts) == toxicity.features(toxic, facts)
 
 
+def test_toxicity_features_tell_punctuation_apart():
+    facts = toxicity.WordFacts(toxicity.Lexicon({}, 9, 90))
+    texts = ["so it is", "so it is.", "so it is?", "so it is!", "so it is...", "so it is?!"]
+    assert len({tuple(toxicity.features(t, facts)) for t in texts}) == len(texts) - 1  # one full stop is no sign
+
+
 def test_toxicity_on_held_out_texts(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     scores = toxicity.toxic_documents_job(spark, folder).where("held_out").toPandas()
