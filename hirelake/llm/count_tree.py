@@ -8,19 +8,28 @@ no pair of sets to offer and is dropped with everything inside.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-GROUPS = 32
+GROUPS = 256
 LEAF, FANOUT = 16, 8
-PAIRS_AT_ONCE = 1024
+PAIRS_AT_ONCE = 256
 
 
 def group_counts(tokens: np.ndarray) -> np.ndarray:
-    """How many of a set's tokens (integers that are hashes) fall into each group."""
-    return np.bincount((tokens % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32)
+    """How many of a set's tokens (integers that are hashes) fall into each group, in as few bytes as the counts need."""
+    counts = np.bincount((tokens % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+    return counts.astype(np.min_scalar_type(int(counts.max())))
+
+
+def stacked_counts(packed: Sequence[bytes]) -> np.ndarray:
+    """The bytes of many sets' counts as one matrix, as wide as the widest of them."""
+    widths = {len(counts) // GROUPS for counts in packed}
+    if len(widths) == 1:
+        return np.frombuffer(b"".join(packed), dtype=f"u{widths.pop()}").reshape(-1, GROUPS)
+    return np.stack([np.frombuffer(counts, dtype=f"u{len(counts) // GROUPS}") for counts in packed])
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.common import read_spread
-from hirelake.llm.count_tree import GROUPS, group_counts, overlapping_pairs
+from hirelake.llm.count_tree import group_counts, overlapping_pairs, stacked_counts
 from hirelake.operators.components import connected_components
 from hirelake.session import ship_package
 from hirelake.sources.tables import stored
@@ -202,7 +202,7 @@ def _tree_pairs(points: DataFrame, percent: int, one_each: bool) -> DataFrame:
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         names = group["set_key"].to_numpy()
-        counts = np.frombuffer(b"".join(group["counts"]), dtype=np.uint32).reshape(-1, GROUPS)
+        counts = stacked_counts(group["counts"])
         found = [np.stack([np.minimum(names[i], names[j]), np.maximum(names[i], names[j])], axis=1)
                  for i, j in overlapping_pairs(group["block"].to_numpy(), group["n_shingles"].to_numpy(), counts,
                                                group["label"].to_numpy(), percent, one_each)]
