@@ -10,6 +10,7 @@ variant type, fully JVM-side.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -166,65 +167,94 @@ NESTED_LISTS = {
 }
 
 
-def _items(page: Page, test: str):
-    section = page.first(attr_is("data-test", test))
-    if section is None:
-        return []
-    return [t for t in (li.stripped_text("") for li in section.find_all(tag_is("li"))) if t]
+SALARY_PARTS = ("text-contractSalary", "text-contractUnits", "text-contractTimeUnits")
+# A skill group follows its heading; the first group is required, the second one welcome.
+TECH_GROUPS = ("tech_required", "tech_nice_to_have")
+
+
+class Outline:
+    """Where each kind of element begins and ends on a page, noted in one walk.
+
+    Elements are numbered in document order, so everything inside an
+    element has the numbers that follow its own.  ``spans`` has the
+    elements of each tag and of each ``data-test`` label (written ``#label``).
+    """
+
+    def __init__(self, page: Page):
+        self.nodes = page.elements
+        number = {id(node): at for at, node in enumerate(self.nodes)}
+        ends = list(range(1, len(self.nodes) + 1))
+        for at in range(len(self.nodes) - 1, -1, -1):
+            above = number.get(id(self.nodes[at].parent))
+            if above is not None:
+                ends[above] = max(ends[above], ends[at])
+        self.spans: dict[str, list[tuple[int, int]]] = {}
+        for at, (node, end) in enumerate(zip(self.nodes, ends)):
+            for kind in (node.tag, f"#{node.get('data-test')}"):
+                self.spans.setdefault(kind, []).append((at, end))
+
+    def within(self, kind: str, span: tuple[int, int]) -> list[tuple[int, int]]:
+        """Elements of a kind that begin after ``span`` does and before it ends."""
+        found = self.spans.get(kind, [])
+        return found[bisect_left(found, (span[0] + 1,)):bisect_left(found, (span[1],))]
+
+    def text(self, span: tuple[int, int], separator: str = "") -> str:
+        return self.nodes[span[0]].stripped_text(separator)
+
+    def labelled(self, *labels: str) -> tuple[int, int] | None:
+        """The first element with the first of these labels that the page has."""
+        return next((self.spans[f"#{label}"][0] for label in labels if f"#{label}" in self.spans), None)
+
+
+def _list_fields(outline: Outline) -> dict[str, list[str]]:
+    """The non-empty list items of every labelled section."""
+    sections = {field: outline.labelled(label) for field, label in NESTED_LISTS.items()}
+    return {field: list(filter(None, map(outline.text, outline.within("li", span)))) if span else []
+            for field, span in sections.items()}
+
+
+def _skill_fields(outline: Outline) -> dict[str, list[str]]:
+    """Skill chips by group: a chip belongs to the box that comes next after a heading."""
+    boxes, whole = outline.spans.get("div", []), []
+    for heading, _ in outline.spans.get("h3", []):
+        for box in boxes[bisect_left(boxes, (heading + 1,)):][:1]:
+            chips = outline.within("#chip-technology", box)
+            named = [outline.nodes[chip[0]].get("title", "").strip() or outline.text(chip) for chip in chips]
+            whole.append([name for name in named if name])
+    filled = [group for group in whole if group]
+    return dict(zip(TECH_GROUPS, filled + [[], []]))
+
+
+def _salary_field(outline: Outline) -> str | None:
+    """The salary box as one text: a secondary box whole, any other by its known parts."""
+    box = outline.labelled("text-salary-value")
+    if box is None:
+        return None
+    if outline.nodes[box[0]].get("data-is-secondary") == "true":
+        return outline.text(box)
+    known = [outline.within(f"#{label}", box)[:1] for label in SALARY_PARTS]
+    return " ".join(outline.text(part, " ") for found in known for part in found) if any(known) else None
 
 
 def nested_page_fields(html: str | None) -> dict:
     """Raw fields of a second-page-board offer page."""
-    page = Page(html)
-    h1 = page.first(tag_is("h1"))
-    employer = page.first(attr_is("data-test", "text-offerEmployer"))
+    outline = Outline(Page(html))
+    employer = outline.labelled("text-offerEmployer")
     company = None
     if employer is not None:
-        first_span = employer.find(tag_is("span"))
-        texts = []
-        for t in _texts_without(employer, first_span):
-            s = t.strip()
-            if s:
-                texts.append(s)
-        company = "".join(texts)
-    salary = None
-    box = page.first(attr_is("data-test", "text-salary-value"))
-    if box is not None:
-        if box.attrs.get("data-is-secondary") == "true":
-            salary = box.stripped_text("")
-        else:
-            parts = []
-            for test in ("text-contractSalary", "text-contractUnits", "text-contractTimeUnits"):
-                part = box.find(attr_is("data-test", test))
-                if part is not None:
-                    parts.append(part.stripped_text(" "))
-            salary = " ".join(parts) if parts else None
-    loc = page.first(attr_is("data-test", "text-primaryLocation")) or \
-        page.first(attr_is("data-test", "text-currentLocation1"))
-    levels = page.first(attr_is("data-test", "content-positionLevels"))
-    groups = []
-    for h3 in page.all(tag_is("h3")):
-        box_div = page.next_after(h3, tag_is("div"))
-        if box_div is None:
-            continue
-        values = []
-        for chip in box_div.find_all(attr_is("data-test", "chip-technology")):
-            title = (chip.attrs.get("title") or "").strip()
-            value = title or chip.stripped_text("")
-            if value:
-                values.append(value)
-        if values:
-            groups.append(values)
-    lists = {k: _items(page, v) for k, v in NESTED_LISTS.items()}
+        # The employer's box begins with a caption in a span of its own.
+        caption = [outline.nodes[at] for at, _ in outline.within("span", employer)[:1]]
+        texts = _texts_without(outline.nodes[employer[0]], caption[0] if caption else None)
+        company = "".join(text.strip() for text in texts)
+    single = {"title": outline.spans.get("h1", [None])[0],
+              "location": outline.labelled("text-primaryLocation", "text-currentLocation1"),
+              "level": outline.labelled("content-positionLevels")}
     return {
-        "title": h1.stripped_text("") if h1 is not None else None,
+        **{field: outline.text(span) if span else None for field, span in single.items()},
         "company": company,
-        "location": loc.stripped_text("") if loc is not None else None,
-        "level": levels.stripped_text("") if levels is not None else None,
-        "salary": salary,
-        "tech_required": groups[0] if groups else [],
-        "tech_nice_to_have": groups[1] if len(groups) > 1 else [],
-        **lists,
+        "salary": _salary_field(outline),
+        **_skill_fields(outline),
+        **_list_fields(outline),
     }
 
 

@@ -346,18 +346,22 @@ SNAPSHOT_SCHEMA = ("level STRING, snapshot_date DATE, collected_at STRING, scrap
 
 
 def offer_snapshots(pages: DataFrame, manifests: DataFrame) -> DataFrame:
-    """The listing board's offers found through the latest manifests, by level and UTC scrape day.
+    """The listing board's offers found through each day's manifests, by level and UTC scrape day.
 
-    Offers are matched to manifest links by exact URL; an offer listed
-    under several levels appears in each level's snapshot.
+    A page belongs to the manifests that were the newest of their level on
+    the day of its scrape, so manifests that come later never change an
+    earlier day.  Offers are matched to manifest links by exact URL; an
+    offer listed under several levels appears in each level's snapshot.
     """
-    links = (L.http_links(L.latest_manifests(manifests))
-             .join(manifests.select("path", "collected_at"), "path")
-             .groupBy("level", F.col("link").alias("url")).agg(F.max("collected_at").alias("collected_at")))
-    offers = listing_offers(pages.where(F.col("site") == LISTING_SITE))
-    return offers.join(links, "url").select(
-        "level", utc_date(F.col("fetched_at")).alias("snapshot_date"), "collected_at",
-        F.col("fetched_at").alias("scraped_at"), *SNAPSHOT_OFFER)
+    periods = L.manifest_periods(manifests)
+    links = (L.http_links(periods).join(periods.select("path", "collected_at", "newer_date"), "path")
+             .groupBy("level", "file_date", "newer_date", F.col("link").alias("url"))
+             .agg(F.max("collected_at").alias("collected_at")))
+    offers = (listing_offers(pages.where(F.col("site") == LISTING_SITE))
+              .withColumn("snapshot_date", utc_date(F.col("fetched_at"))))
+    day = F.col("snapshot_date")
+    return (offers.join(links, "url").where((F.col("file_date") <= day) & F.coalesce(F.col("newer_date") > day, F.lit(True)))
+            .select("level", "snapshot_date", "collected_at", F.col("fetched_at").alias("scraped_at"), *SNAPSHOT_OFFER))
 
 
 def write_offer_snapshots(snapshots: DataFrame, path: str) -> None:
