@@ -40,3 +40,8 @@ def text_or_empty(column: str = "text") -> Column:
 def word_count(text: Column) -> Column:
     """Number of words of a text, as a long (null: 0)."""
     return F.coalesce(F.regexp_count(text, F.lit(NO_SPACE)), F.lit(0)).cast("long")
+
+
+def row_id(df: DataFrame) -> Column:
+    """A hash over all columns: equal for repeats of a whole row only, also where keys are null or repeated."""
+    return F.xxhash64(*[F.col(f"`{name}`") for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind])

@@ -20,11 +20,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import read, word_count
+from hirelake.llm.common import read, row_id, word_count
+from hirelake.operators.sizing import broadcast_if_small
+from hirelake.session import ship_package
 from hirelake.sources.tables import stored
 
 BLOCKS_AT_LEAST = 256
 DOCUMENTS_PER_BLOCK = 16_384
+ROWS_PER_SMALL_BLOCK = 4
+SOURCES_TO_BROADCAST = 100_000
 DRAWS = "source_key string, block bigint, pass int, mix_shard int, whole boolean, room bigint"
 
 
@@ -113,54 +117,60 @@ def plan_mix(blocks: pd.DataFrame, weights: Sequence[float], share: float, most:
     return Mix(pd.DataFrame({"source_key": names, "source_size": sizes, "target": wanted}), pd.concat(lists))
 
 
-def mix(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source",
-        weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2, shards: int = 8,
-        seed: int = 7) -> tuple[DataFrame, pd.DataFrame]:
-    """The mix as ``(mix_key, mix_pass, mix_shard, mix_order)`` rows, and each source's size and target.
+def mix(docs: DataFrame, size: Column, source: str = "source", weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
+        most: float = 2, shards: int = 8, seed: int = 7) -> tuple[DataFrame, pd.DataFrame]:
+    """The mix as ``(mix_row, mix_pass, mix_shard, mix_order)`` rows, and each source's size and target.
 
-    A document appears once for every pass that takes it.  ``weights``
-    repeat over the sources in code point order, null last.  Rows with
-    equal keys are taken together.  Every run over the same rows agrees.
-    An empty table gives an empty mix.
+    A row appears once for every pass that takes it, named by
+    a hash of its columns; repeats of a whole row are taken together, so each of
+    them appears as often as the row would alone.  ``weights`` repeat over
+    the sources in code point order, null last.  Every run over the same
+    rows agrees.  An empty table gives an empty mix.
     """
     spark = docs.sparkSession
-    facts = stored(docs.select(F.col(key).alias("mix_key"), source_key(F.col(source)).alias("source_key"),
-                               size.alias("size")), "mix-facts")
-    blocks = max(BLOCKS_AT_LEAST, facts.count() // DOCUMENTS_PER_BLOCK)
-    facts = (facts.withColumn("order", F.xxhash64("mix_key", F.lit(seed)))
-             .withColumn("block", F.pmod("order", F.lit(blocks))))
-    # One row per block, which stands for thousands of documents once a source is large.
+    ship_package(spark)
+    facts = stored(docs.select(row_id(docs).alias("mix_row"), source_key(F.col(source)).alias("source_key"), size.alias("size"))
+                   .groupBy("mix_row", "source_key").agg(F.sum("size").alias("size")), "mix-facts")
+    # A source has blocks in proportion to its rows, so small sources bring few rows to the driver.
+    rows = F.col("rows")
+    blocks = F.greatest(F.least(F.ceil(rows / ROWS_PER_SMALL_BLOCK), F.lit(BLOCKS_AT_LEAST)), F.ceil(rows / DOCUMENTS_PER_BLOCK))
+    counts = stored(facts.groupBy("source_key").agg(F.count(F.lit(1)).alias("rows")).select("source_key", blocks.alias("blocks")),
+                    "mix-blocks")
+    facts = (facts.join(broadcast_if_small(counts, SOURCES_TO_BROADCAST), "source_key")
+             .withColumn("order", F.xxhash64("mix_row", F.lit(seed)))
+             .withColumn("block", F.pmod("order", "blocks")).drop("blocks"))
     plan = plan_mix(facts.groupBy("source_key", "block").agg(F.sum("size").alias("words")).toPandas(),
                     weights, share, most, shards, seed)
     if not len(plan.draws):
-        return spark.createDataFrame([], f"mix_key {dict(facts.dtypes)['mix_key']}, mix_pass int, mix_shard int, "
-                                         "mix_order bigint"), plan.sources
+        return spark.createDataFrame([], "mix_row bigint, mix_pass int, mix_shard int, mix_order bigint"), plan.sources
     draws = spark.createDataFrame(plan.draws[["source_key", "block", "pass", "mix_shard", "whole", "room"]], DRAWS)
     drawn = facts.join(draws, ["source_key", "block"])
     fitted = drawn.where("not whole").groupBy("source_key").applyInPandas(_fill, drawn.schema)
     return (drawn.where("whole").unionByName(fitted)
-            .select("mix_key", F.col("pass").alias("mix_pass"), "mix_shard",
-                    F.xxhash64("mix_key", "pass", F.lit(seed + 1)).alias("mix_order"))), plan.sources
+            .select("mix_row", F.col("pass").alias("mix_pass"), "mix_shard",
+                    F.xxhash64("mix_row", "pass", F.lit(seed + 1)).alias("mix_order"))), plan.sources
 
 
-def mixed_documents(docs: DataFrame, size: Column, key: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, size: Column, **options) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: repeated, left out, and shuffled within their shard.
 
-    The columns stay those of ``docs``; each shard is one or more
-    consecutive partitions.
+    The columns stay those of ``docs``, whatever their names; each shard is
+    one or more consecutive partitions.
     """
-    taken = stored(mix(docs, size, key, **options)[0], "mix")
-    return (docs.join(taken, docs[key].eqNullSafe(taken.mix_key)).repartitionByRange("mix_shard", "mix_order")
-            .sortWithinPartitions("mix_shard", "mix_order").select(*[docs[c] for c in docs.columns]))
+    taken = stored(mix(docs, size, **options)[0], "mix")
+    rows = docs.select(F.struct("*").alias("document"), row_id(docs).alias("mix_row"))
+    return (rows.join(taken, "mix_row").repartitionByRange("mix_shard", "mix_order")
+            .sortWithinPartitions("mix_shard", "mix_order").select("document.*"))
 
 
 def mixed_sources_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, with its source's size and target."""
     docs = read(spark, folder, "documents")
     taken, sources = mix(docs, word_count(F.col("text")))
-    times = taken.groupBy("mix_key").agg(F.count(F.lit(1)).alias("times"))
-    facts = docs.select("doc_id", word_count(F.col("text")).alias("size"), source_key(F.col("source")).alias("source_key"))
+    times = taken.groupBy("mix_row").agg(F.count(F.lit(1)).alias("times"))
+    facts = docs.select("doc_id", word_count(F.col("text")).alias("size"), source_key(F.col("source")).alias("source_key"),
+                        row_id(docs).alias("mix_row"))
     sources = spark.createDataFrame(sources, "source_key string, source_size bigint, target double")
-    return (facts.join(sources, "source_key").join(times, facts.doc_id == times.mix_key, "left")
+    return (facts.join(sources, "source_key").join(times, "mix_row", "left")
             .select("doc_id", "size", "source_size", "target",
                     (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken")))

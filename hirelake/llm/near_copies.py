@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import read_spread
+from hirelake.llm.common import read_spread, row_id
 from hirelake.operators.components import connected_components
 from hirelake.session import ship_package
 from hirelake.sources.tables import stored
@@ -288,12 +288,19 @@ def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        distance: int = 2) -> DataFrame:
     """The rows of ``docs`` without near copies: the one with the smallest key stays of each group.
 
-    ``key`` must be unique; rows with a null key are kept.
+    Null keys come last.  Of rows with equal keys in a group one stays, and
+    of repeats of a whole row one.  Columns and their names stay.
     """
-    groups = near_copy_groups(docs, key, text, width, distance)
-    copies = stored(groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("copy_key")),
-                    "near-copies")
-    return docs.join(copies, docs[key] == copies.copy_key, "left_anti")
+    name = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), row_id(docs).alias("row"))
+    groups = near_copy_groups(docs.select(name.alias("name"), F.col(text).alias("text")), "name", "text", width, distance)
+    rows = stored(groups.select("name.row", (F.col("name") != F.col("component_id")).alias("copy")), "near-copies")
+    repeated = stored(rows.where("not copy").groupBy("row").count().where("count > 1").select("row"), "repeated-rows")
+    kept = (docs.select(F.struct("*").alias("document"), row_id(docs).alias("row"))
+            .join(rows.where("copy").select("row").distinct(), "row", "left_anti"))
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+        kept = kept.join(repeated, "row", "left_anti").unionByName(once)
+    return kept.select("document.*")
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:

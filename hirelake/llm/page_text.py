@@ -31,13 +31,21 @@ from hirelake.session import ship_package
 
 PATH_SIZE, WORD_SIZE, OTHER_SIZE, HIDDEN = 64, 16, 4, 16
 INPUT_SIZE = PATH_SIZE + WORD_SIZE + OTHER_SIZE
-TRAINING_PAGES, TRAINING_CHARS, MADE_UP_PAGES = 200, 20_000, 900
+TRAINING_PAGES, TRAINING_CHARS, MADE_UP_PAGES = 200, 20_000, 2500
+# Share of the training pages whose containers have names that say nothing, or none.
+PLAIN_PAGES = 0.5
 BLOCKS_AT_ONCE = 20_000
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
-                   "s samp small span strike strong sub sup time tt u var wbr".split())
+                   "s samp small span strike strong sub sup time tt u var wbr "
+                   "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+                   "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("script style noscript template textarea select option head title svg iframe object canvas math".split())
+UNSEEN = frozenset("option head title".split())
+# Elements that are left out with all they hold, and may stand in the middle of a sentence without ending it.
+LEFT_OUT = frozenset("annotation annotation-xml button canvas iframe noscript object script select style svg template "
+                     "textarea".split())
+# Left out to the end of the page if they are never closed.
 RAW = frozenset("script style textarea title iframe noscript".split())
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # What ends an open paragraph, list item or cell without a closing tag of its own.
@@ -68,6 +76,11 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
     return (tag, *("." + w for w in dict.fromkeys(words) if w))
 
 
+@lru_cache(maxsize=100)
+def _end_of(tag: str) -> re.Pattern:
+    return re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE)
+
+
 def page_blocks(page: str | None) -> list[Block]:
     """The leaf blocks of a page, in page order; scripts, styles, comments and other unseen text left out.
 
@@ -118,6 +131,13 @@ def page_blocks(page: str | None) -> list[Block]:
             elif tag == "a":
                 links = 0 if ending else 1
             continue
+        if tag in LEFT_OUT:
+            if not ending and tag not in IN_HEAD:
+                leave_head()
+            if not ending and not attributes.endswith("/"):
+                end = _end_of(tag).search(page, at)
+                at = end.end() if end else len(page) if tag in RAW else at
+            continue
         flush()
         if ending:
             for index in range(len(open_tags) - 1, -1, -1):
@@ -136,7 +156,7 @@ def page_blocks(page: str | None) -> list[Block]:
             if open_tags[index][0] in SCOPES:
                 break
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
+            end = _end_of(tag).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in EMPTY and not attributes.endswith("/"):
             open_tags.append((tag, _names(tag, attributes)))
@@ -312,35 +332,59 @@ TEXT_TAGS = ("p",) * 12 + ("h2", "h3", "ul li", "ol li", "blockquote", "blockquo
                            "section p", "section h2", "figure figcaption", "header h1", "div p")
 
 
+TELLING_TAGS = frozenset("article aside footer form header main nav section".split())
+
+
 def made_up_page(texts: list[str], rng: np.random.Generator) -> tuple[list[Block], np.ndarray]:
-    """A page composed of given texts, and for each block whether it is part of the article."""
+    """A page composed of given texts, and for each block whether it is part of the article.
+
+    On plain pages names tell nothing: containers have random class names or
+    none, and all are ``div``.  There the surroundings are short lines and
+    links, so the labeller learns to go by length, links and neighbours.
+    """
     blocks, labels = [], []
+    plain, named, names = rng.random() < PLAIN_PAGES, rng.random() < 0.7, {}
+
+    def shown(container: str) -> list[str]:
+        if not plain:
+            return container.split()
+        if container not in names:
+            names[container] = [f".{rng.integers(1 << 24):x}"] if named else []
+        tags = [name for name in container.split() if name[0] != "."]
+        return ["div" if tag in TELLING_TAGS else tag for tag in tags[:1]] + names[container] + [
+            tag for tag in tags[1:] if tag not in TELLING_TAGS]
+
+    long_texts = [text for text in texts if text.count(" ") >= 20] or texts if plain else texts
     outer = ("html", "body", *[(), (), ("div", ".page"), ("div", ".wrapper"), ("div", ".container")][rng.integers(5)])
 
-    def add(path: str, label: int, words: int, links: bool = False):
-        text = " ".join(texts[rng.integers(len(texts))].split(" ")[:words])
-        blocks.append(Block((*outer, *path.split()), text, len(text) if links else 0))
+    def add(containers: tuple[str, ...], label: int, words: int, links: bool = False):
+        source = texts if words < 20 or not plain else long_texts
+        text = " ".join(source[rng.integers(len(source))].split(" ")[:words])
+        blocks.append(Block((*outer, *[name for container in containers for name in shown(container)]), text,
+                            len(text) if links else 0))
         labels.append(label)
 
     def surroundings(most: int, inside: str = ""):
         for _ in range(rng.integers(most + 1)):
-            container, length = OTHER_CONTAINERS[rng.integers(len(OTHER_CONTAINERS))], int(rng.integers(2, 60))
-            for _ in range(rng.integers(1, 8) if " li" in container else rng.integers(1, 3)):
-                add(f"{inside} {container}", 0, 2 if " li" in container else length, " li" in container)
+            container = OTHER_CONTAINERS[rng.integers(len(OTHER_CONTAINERS))]
+            length, listed = int(rng.integers(2, 14 if plain else 60)), " li" in container
+            for _ in range(rng.integers(1, 8) if listed else rng.integers(1, 3)):
+                add((inside, container), 0, int(rng.integers(1, 5)) if listed else length, listed)
 
     surroundings(4)
     article = ARTICLE_CONTAINERS[rng.integers(len(ARTICLE_CONTAINERS))]
     if rng.random() < 0.95:
         if rng.random() < 0.7:
-            add(f"{article} h1", 1, 12)
+            add((article, "h1"), 1, 12)
         for _ in range(rng.integers(1, 14)):
-            add(f"{article} {TEXT_TAGS[rng.integers(len(TEXT_TAGS))]}", 1, int(rng.choice([2, 8, 40, 200])))
+            words = int(rng.choice([8, 40, 40, 90, 200] if plain else [2, 8, 40, 200]))
+            add((article, TEXT_TAGS[rng.integers(len(TEXT_TAGS))] if not plain or words < 20 else "p"), 1, words)
             if rng.random() < 0.12:
                 surroundings(1, article)
         surroundings(int(rng.integers(2)), article)
     surroundings(4)
     if not blocks:
-        add("footer", 0, 5)
+        add(("footer",), 0, 5)
     return blocks, np.array(labels, dtype=float)
 
 

@@ -10,9 +10,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hirelake.llm import near_copies
-from hirelake.llm.common import word_count
+from hirelake.llm.common import row_id, word_count
 from hirelake.llm.contamination import find_items, without_items
-from hirelake.llm.mixing import mix, mixed_documents, split_quotas, targets
+from hirelake.llm.mixing import mix, mixed_documents, mixed_sources_job, split_quotas, targets
 from hirelake.llm.shards import assign_shards, document_shards_job
 from hirelake.operators.components import connected_components
 
@@ -115,18 +115,43 @@ def test_mix_meets_targets_and_agrees_with_a_rerun(spark):
     draws = taken.toPandas()
     assert sorted(map(tuple, draws.to_numpy())) == sorted(map(tuple, mix(docs, size)[0].toPandas().to_numpy()))
     words = {i: len((t or "").split()) for i, t, *_ in rows}
+    keys = dict(docs.select(row_id(docs), "doc_id").collect())
     got = collections.Counter()
-    for key in draws["mix_key"]:
+    for key in map(keys.get, draws["mix_row"]):
         got[rows[key][2] if key < 600 else "a"] += words.get(key, 0)
     for source in sources.itertuples():
         name = source.source_key[1:] if source.source_key else None
         assert abs(got[name] - source.target) <= 0.02 * source.target
-    assert draws["mix_key"].value_counts().max() <= 2
+    assert draws["mix_row"].value_counts().max() <= 2
     mixed = mixed_documents(docs, size)
     assert mixed.columns == docs.columns and mixed.count() == len(draws)
     assert mixed_documents(docs.limit(0), size).count() == 0
 
 
+def test_mix_of_repeated_rows_null_keys_and_clashing_names(spark, scratch):
+    rows = [(i % 20 if i % 7 else None, f"{i % 20} " * (5 + i % 20), "ab"[i % 2], i % 20) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, `mix.shard` int").withColumnRenamed(
+        "mix.shard", "mix_order").withColumn("a.b", F.lit(1))
+    taken = collections.Counter(tuple(r) for r in mixed_documents(docs, word_count(F.col("text"))).collect())
+    there = collections.Counter(tuple(r) for r in docs.collect())
+    assert taken and all(n % there[row] == 0 and n <= 2 * there[row] for row, n in taken.items())
+    docs.write.parquet(scratch + "/documents.parquet")
+    told = mixed_sources_job(spark, scratch).collect()
+    assert len(told) == 90 and sum(r.taken for r in told) == sum(n * len(row[1].split()) for row, n in taken.items())
+    assert all(r.taken in (0, r.size, 2 * r.size) for r in told) and any(r.taken for r in told if r.doc_id is None)
+
+
+def test_one_row_stays_of_repeated_rows_and_keys(spark):
+    texts = _texts(21, 6, 200)
+    rows = [(3, texts[0]), (3, texts[0]), (7, texts[0] + " end"), (7, texts[1]), (7, texts[1]), (None, texts[1]),
+            (None, texts[2]), (None, texts[2]), (9, None), (8, "")]
+    docs = spark.createDataFrame([(k, t, 1) for k, t in rows], "doc_id bigint, text string, `row` int")
+    kept = near_copies.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [
+        (3, texts[0], 1), (7, texts[1], 1), (None, texts[2], 1), (8, "", 1)]))
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, scratch):
     texts = _texts(3, 300, 40) + ["copied text " * 200] * 40 + [None, "", ""]
     docs = spark.createDataFrame([(i, t, None, "clash") for i, t in enumerate(texts)], DOCS)

@@ -77,6 +77,31 @@ def test_a_head_without_end_tag_hides_nothing_else(start):
     assert all("head" not in b.path for b in blocks)
 
 
+def test_what_is_left_out_of_a_sentence_does_not_end_it():
+    cases = {"<p>Hello <script>x</script> world</p>": ["Hello world"], "<p>Hello <svg><title>q</title></svg>world": ["Hello world"],
+             "<p>Press <button>go</button> now</p>": ["Press now"], "<p>a <noscript><b>n</b></noscript> b</p><p>c": ["a b", "c"],
+             "<p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> be</p>": ["Let x=1 be"], "<p>a<script>never closed": ["a"]}
+    assert {page: [b.text for b in page_text.page_blocks(page)] for page in cases} == cases
+
+
+def test_articles_are_found_where_names_tell_nothing():
+    rng, vocabulary = random.Random(8), [f"w{i}" for i in range(400)]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.choice([3, 8, 30, 60, 120]))) for _ in range(400)]
+    made = [page_text.made_up_page(texts, np.random.default_rng(i)) for i in range(1500)]
+    labeller = page_text.train_labeller([(page_text.block_vectors(blocks), labels) for blocks, labels in made])
+    kept = wrong = 0
+    for page in range(60):  # made-up pages
+        names = rng.choice([("top", "col-1", "col-2", "bottom"), ("", "", "", ""), tuple(f"x{rng.randrange(999)}" for _ in "abcd")])
+        body = [" ".join(rng.choices(vocabulary, k=rng.randint(25, 90))) for _ in range(6)]
+        links = "".join(f'<li><a href="/{i}">{rng.choice(vocabulary)}</a></li>' for i in range(5))
+        parts = (f"<ul>{links}</ul>", "".join(f"<p>{text}</p>" for text in body), f"<ul>{links}</ul>", "<p>all rights with us</p>")
+        blocks = page_text.page_blocks("".join(f'<div class="{name}">{part}</div>' for name, part in zip(names, parts)))
+        chosen = [b.text for b, p in zip(blocks, labeller.label([page_text.block_vectors(blocks)])[0]) if p >= 0.5]
+        kept += len(set(chosen) & set(body))
+        wrong += len(set(chosen) - set(body))
+    assert kept >= 0.95 * 360 and wrong <= 0.05 * 60 * 11
+
+
 def test_page_text_is_the_article(spark):
     # The words are made up; each page wraps its article and its surroundings in other containers.
     around = ('<nav><ul><li><a href="/">home</a></li></ul></nav><div class="ad">buy now</div>{}<aside>see also</aside>'
