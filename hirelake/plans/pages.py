@@ -127,7 +127,7 @@ def nested_offers(pages: DataFrame, keep=()) -> DataFrame:
     """Second-board pages as nested offers, with an ``error`` for failed fetches."""
     rows = X.extract_fields(_marked(pages), X.nested_page_fields, X.NESTED_SCHEMA,
                             keep=("url", "site", "fetched_at", "_empty", *keep))
-    level = F.when(F.col("level").isNotNull(), F.transform(F.split(F.lower("level"), "/"), F.trim))
+    level = F.when(F.col("level").isNotNull(), F.transform(F.split(F.lower("level"), "/"), lambda name: F.trim(name)))
     err = _no_html_error()
     offer = F.struct(
         F.when(err.isNull(), F.col("title")).otherwise(F.lit("")).alias("title"),

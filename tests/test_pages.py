@@ -142,3 +142,28 @@ def test_section_follows_label_order_then_heading_rank():
     html = "<h3>Must have</h3><p>second</p><h4>Obowiązkowe</h4><p>first</p><h2>Mile widziane</h2><p></p><h4>Nice to have</h4><p>x</p>"
     fields = X.listing_page_fields(html)
     assert (fields["must_have"], fields["nice_to_have"], fields["responsibilities"]) == ("first", "x", None)
+
+
+def test_a_whole_nested_offer(spark):
+    """Every field of one made-up page, and of the same board's failed and bare pages."""
+    page = """<h1> Dev <b>Ops</b></h1><h2 data-test="text-offerEmployer"><span>Firma</span> Acme <i>Co</i></h2>
+    <div data-test="text-salary-value" data-is-secondary="true"> 100 <b>zł</b></div>
+    <div data-test="text-currentLocation1">Łódź</div><div data-test="text-primaryLocation"> Opole </div>
+    <div data-test="content-positionLevels">Mid / Senior</div>
+    <h3>Bare</h3><div><p>no chip</p></div><h3>Needed</h3><div><a data-test="chip-technology" title=" Go ">x</a>
+    <a data-test="chip-technology"> SQL </a><a data-test="chip-technology"> </a></div><h3>Welcome</h3><div><div>
+    <a data-test="chip-technology">Rust</a></div></div><h3>Third</h3><div><a data-test="chip-technology">C</a></div>
+    <section data-test="section-requirements-expected"><ul><li> one <i>two</i><li></li></ul></section>
+    <section data-test="section-benefits"><li>tea</li></section><li>elsewhere</li>"""
+    rows = [(f"u{i}", PG.NESTED_SITE, WHEN, html) for i, html in enumerate((page, "", "<p>bare</p>"))]
+    offers = {r.url: r.offer.asDict(recursive=True) for r in PG.nested_offers(
+        spark.createDataFrame(rows, "url string, site string, fetched_at timestamp, html string")).collect()}
+    nothing = {"company": None, "location": None, "level": None, "salary": None, "tech_required": [], "tech_nice_to_have": [],
+               "requirements": {"expected": [], "optional": []}, "responsibilities": None,
+               "offered": {"offered": None, "benefits": None}}
+    assert offers == {
+        "u0": {"title": "DevOps", "company": "AcmeCo", "location": "Opole", "level": ["mid", "senior"], "salary": "100zł",
+               "tech_required": ["Go", "SQL"], "tech_nice_to_have": ["Rust"],
+               "requirements": {"expected": ["onetwo"], "optional": []}, "responsibilities": None,
+               "offered": {"offered": None, "benefits": ["tea"]}, "url": "u0", "error": None},
+        "u1": nothing | {"title": "", "url": "u1", "error": "no_html"}, "u2": nothing | {"title": None, "url": "u2", "error": None}}

@@ -15,9 +15,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.plans import messages, streams
+from hirelake.plans import pages as PG
 from hirelake.sources import links as L
 from hirelake.sources import sinks
-from hirelake.sources.tables import BRONZE_SCHEMA, SILVER_SCHEMA
+from hirelake.sources.tables import BRONZE_SCHEMA, SCHEMAS, SILVER_SCHEMA
 from hirelake.streaming import ingest
 
 UTC = dt.timezone.utc
@@ -232,3 +233,20 @@ def test_earlier_version_stays_readable_and_a_damaged_pointer_is_an_error(spark,
         f.write("cut off")
     with pytest.raises(ValueError):
         sinks.current_version(spark, scratch)
+
+
+def test_later_manifests_leave_earlier_snapshots_alone(spark):
+    day = lambda n: dt.datetime(2026, 10, n, 9, tzinfo=dt.timezone.utc)
+    pages = [(f"https://jobs.example/{name}", PG.LISTING_SITE, day(n), f"<h1>{name}</h1>") for name, n in (
+        ("a", 1), ("a", 2), ("b", 2), ("b", 4), ("a", 4))]
+    pages = spark.createDataFrame(pages, SCHEMAS["offer_pages"])
+    files = [(f"x/links_mid_2026100{n}.json", json.dumps([f"https://jobs.example/{name}" for name in names]))
+             for n, names in ((1, "a"), (2, "b"), (4, "ab"))]
+
+    def snapshots(count):
+        manifests = L.parse_manifests(spark.createDataFrame(files[:count], SCHEMAS["manifest_files"]))
+        return {(r.snapshot_date.day, r.url[-1]) for r in PG.offer_snapshots(pages, manifests).collect()}
+
+    assert snapshots(1) == {(1, "a"), (2, "a"), (4, "a")}
+    assert snapshots(2) == {(1, "a"), (2, "b"), (4, "b")}
+    assert snapshots(3) == {(1, "a"), (2, "b"), (4, "a"), (4, "b")}

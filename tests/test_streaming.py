@@ -207,3 +207,14 @@ def test_repeated_batch_gives_the_same_counts(spark, scratch):
     counts(batch("b", "c"), 1)
     counts(batch("b", "c"), 1)
     assert [r.new_offers for r in upkeep.read_new_offer_counts(spark, scratch).collect()] == [3]
+
+
+def test_deliveries_without_an_id_all_load(spark, scratch):
+    topic, out = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
+    append(spark, topic, [msg(None, at(30), fp="k1"), msg(None, at(30), fp=None), msg(None, at(30), fp=None), msg("m", at(30), fp="k2")])
+    run(ingest.start_bronze_ingest(spark, topic, out))
+    append(spark, topic, [msg(None, at(30), fp="k3"), msg(None, at(30), fp="k1"), msg("m", at(30), 2, fp="k2"), (None, at(30), 1, "?")])
+    run(ingest.start_bronze_ingest(spark, topic, out))
+    loaded = sorted(str(r.fingerprint) for r in ingest.read_loaded_bronze(spark, out).collect())
+    assert loaded == ["None", "None", "k1", "k2", "k3"]
+    assert [r.message_id for r in ingest.read_quarantine(spark, out).collect()] == [None]
