@@ -188,7 +188,7 @@ def listing_offers(pages: DataFrame) -> DataFrame:
         F.when(ok, first_nonempty(ld["org"], F.col("company"))).alias("company"),
         F.when(ok, location).alias("location"),
         F.when(ok, detect_work_mode(None, location)).otherwise(F.lit("unspecified")).alias("work_mode"),
-        F.when(ok, F.filter(F.transform("skills", F.trim), lambda s: s != "")).otherwise(
+        F.when(ok, F.filter(F.transform("skills", lambda s: F.trim(s)), lambda s: s != "")).otherwise(
             F.array().cast("array<string>")).alias("tech_stack"),
         F.when(ok & salary_raw.isNotNull(), F.array(salary_item)).otherwise(
             F.array().cast(SALARIES_TYPE)).alias("salaries"),
