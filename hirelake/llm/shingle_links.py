@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.common import read_spread
 from hirelake.llm.count_tree import group_counts, overlapping_pairs, stacked_counts
 from hirelake.operators.components import connected_components
+from hirelake.operators.sizing import broadcast_if_small
 from hirelake.session import ship_package
 from hirelake.sources.tables import stored
 
@@ -38,6 +39,7 @@ PERCENT = 85
 TOKEN_BYTES = 5
 ROWS_PER_TASK = 100_000
 KNOWN_WORDS = 500_000
+SETS_TO_BROADCAST = 1_000_000
 LARGEST_SET = 1 << 40
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -235,7 +237,8 @@ def set_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         return pd.Series([group_counts(_unpack(t)).tobytes() for t in tokens])
 
     blocks = stored(_blocks(sets, percent), "segment-blocks")
-    several = blocks.select("set_key").distinct()
+    # Most sets share no segment.  Where the keys of the others are few, all other sets are left out before the shuffle.
+    several = broadcast_if_small(blocks.select("set_key").distinct(), SETS_TO_BROADCAST)
     shapes = stored(sets.join(several, "set_key", "left_semi").groupBy("set_key")
                     .agg(F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
                     .withColumn("counts", counts("tokens")), "shingle-sets")
