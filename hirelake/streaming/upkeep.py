@@ -3,16 +3,15 @@
 * Silver upkeep keeps the newest row per offer key in Spark's state store
   and, after every micro-batch, publishes the silver table that a merge
   over all rows seen so far would give, reshaping only the keys whose
-  newest row changed.
+  newest row changed and rewriting only the buckets that hold them.
 * New-offer counts keep the first sighting per key in state and, after
-  every batch, update a key table with the keys that changed and publish
-  counts per board and day, so late rows move a key to an earlier day and
-  the counts are corrected.
+  every batch, write by how much the counts per board and day change, so
+  late rows move a key to an earlier day and the counts are corrected.
 * Reject counts write each batch's per-message tallies into the batch's
   own partition; the report sums them.
 
-Each publication lands in a folder named after the batch, so a batch that
-is re-run after a failure overwrites its own output.
+Each publication belongs to its batch and starts from what stood before it,
+so a batch that is re-run after a failure gives the same output.
 """
 
 from __future__ import annotations
@@ -30,7 +29,8 @@ from hirelake.plans.silver import (API_BOARD, DEFAULT_OFFER_PREFIX, FLAT_BOARD,
                                    shape_flat_rows, unique_per_key, with_all_columns)
 from hirelake.sources import envelope as E
 from hirelake.sources import sinks
-from hirelake.sources.tables import BRONZE_SCHEMA, SILVER_COLUMNS
+from hirelake.sources.buckets import BucketTable
+from hirelake.sources.tables import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from hirelake.streaming.ingest import read_stream, read_topic_stream
 
 
@@ -58,23 +58,29 @@ def _staged(batch: DataFrame, root: str, epoch: int) -> DataFrame:
     return batch.sparkSession.read.schema(batch.schema).parquet(path)
 
 
+# A row's ``seeded_at`` is its time in the original silver table, NULL for keys that the stream added.
+UPKEPT_SCHEMA = SILVER_SCHEMA + ", seeded_at TIMESTAMP"
+
+
+def upkept_table(spark: SparkSession, out_dir: str, buckets: int = 64) -> BucketTable:
+    return BucketTable(spark, os.path.join(out_dir, "silver"), UPKEPT_SCHEMA, ("job_key",), buckets)
+
+
 class SilverPublisher:
     """Publish the shared silver table after each micro-batch of newest-row updates.
 
     The stream runs in update mode, so a batch holds only the keys whose
     newest row changed.  Those keys are reset to their state in the
     original silver table (its row, or absent) and merged again with their
-    new newest row; every other row is carried over from the previously
-    published version.  The result equals one merge over all rows seen so
-    far, while only changed keys are parsed and shaped.
+    new newest row.  The result equals one merge over all rows seen so
+    far, while only the buckets of changed keys are read and rewritten.
     """
 
-    def __init__(self, silver: DataFrame, categories: DataFrame, out_root: str, prefix: str,
+    def __init__(self, table: BucketTable, categories: DataFrame, stage_root: str, prefix: str,
                  max_broadcast_keys: int = 1_000_000):
-        self.silver = with_all_columns(silver)
+        self.table = table
         self.categories = categories
-        self.out_root = out_root
-        self.stage_root = out_root + "-changes"
+        self.stage_root = stage_root
         self.prefix = prefix
         self.max_broadcast_keys = max_broadcast_keys
 
@@ -82,87 +88,84 @@ class SilverPublisher:
         self._publish(_staged(changed, self.stage_root, epoch), epoch)
 
     def _publish(self, changed: DataFrame, epoch: int) -> None:
-        spark = changed.sparkSession
         newest = {board: changed.where(F.col(board).isNotNull())
                   .select(F.lit(board).alias("source"), "fingerprint", f"{board}.ingested_at", f"{board}.payload")
                   for board in (API_BOARD, FLAT_BOARD)}
         api = with_all_columns(shape_api_rows(newest[API_BOARD], self.categories, self.prefix))
         flat = shape_flat_rows(newest[FLAT_BOARD]).select(*SILVER_COLUMNS)
-        keys = broadcast_if_small(changed.select(F.col("fingerprint").alias("job_key")).distinct(),
-                                  self.max_broadcast_keys)
-        previous_path = sinks.current_version(spark, self.out_root, before_batch=epoch)
-        previous = sinks.read_silver(spark, previous_path) if previous_path else self.silver
-        base = (previous.join(keys, "job_key", "left_anti")
-                .unionByName(self.silver.join(keys, "job_key", "left_semi")))
-        table = merge_touch(base, unique_per_key(api.unionByName(flat)))
-        path = sinks.new_version(self.out_root)
-        (sinks.require_not_null(table, sinks.SILVER_REQUIRED, "silver")
-         .withColumn("ingest_day", utc_date(F.col("ingested_at")))
-         .hint("rebalance", "ingest_day")
-         .write.partitionBy("ingest_day").parquet(path))
-        sinks.switch_version(spark, self.out_root, path, epoch)
+        keys = changed.select(F.col("fingerprint").alias("job_key")).distinct()
+        touched = self.table.touched(keys, before_batch=epoch)
+        keys = broadcast_if_small(keys, self.max_broadcast_keys)
+        old = self.table.read(before_batch=epoch, only=touched)
+        original = (old.where(F.col("seeded_at").isNotNull()).join(keys, "job_key", "left_semi")
+                    .withColumn("ingested_at", F.col("seeded_at")))
+        merged = merge_touch(original, unique_per_key(api.unionByName(flat)))
+        rows = old.join(keys, "job_key", "left_anti").unionByName(merged)
+        self.table.replace(sinks.require_not_null(rows, sinks.SILVER_REQUIRED, "silver"), epoch, touched)
 
 
 def start_silver_upkeep(spark: SparkSession, bronze_folder: str, silver: DataFrame, categories: DataFrame,
                         out_dir: str, prefix: str = DEFAULT_OFFER_PREFIX, available_now: bool = True,
-                        file_glob: str | None = None, files_per_trigger: int | None = None):
-    """Start the stream that keeps the shared silver table current."""
+                        file_glob: str | None = None, files_per_trigger: int | None = None, buckets: int = 64):
+    """Start the stream that keeps the shared silver table current.
+
+    The first start copies ``silver`` into ``buckets`` buckets by key;
+    later starts go on from there.
+    """
+    table = upkept_table(spark, out_dir, buckets)
+    if sinks.current_version(spark, table.root) is None:
+        table.replace(with_all_columns(silver).withColumn("seeded_at", F.col("ingested_at")), batch=-1)
     bronze = read_bronze_stream(spark, bronze_folder, file_glob, files_per_trigger)
     latest = (bronze.where(has_key(F.col("fingerprint")) & F.col("source").isin(API_BOARD, FLAT_BOARD))
               .groupBy("fingerprint")
               .agg(*[F.max(F.when(F.col("source") == board, F.struct("ingested_at", "payload"))).alias(board)
                      for board in (API_BOARD, FLAT_BOARD)]))
-    publisher = SilverPublisher(silver, categories, os.path.join(out_dir, "silver"), prefix)
+    publisher = SilverPublisher(table, categories, os.path.join(out_dir, "changes"), prefix)
     writer = (latest.writeStream.outputMode("update").foreachBatch(publisher)
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return _trigger(writer, available_now).start()
 
 
 def read_upkept_silver(spark: SparkSession, out_dir: str) -> DataFrame:
-    root = os.path.join(out_dir, "silver")
-    return sinks.read_silver(spark, sinks.current_version(spark, root))
+    """The latest published silver table."""
+    return upkept_table(spark, out_dir).read().select(*SILVER_COLUMNS)
 
 
 # ----------------------------------------------------------------------------- new offers per day
 
+KEY_TABLE_SCHEMA = "source STRING, fingerprint STRING, first_seen TIMESTAMP"
+
+
 class NewOfferCounts:
-    """Publish new offers per board and day after each micro-batch of first-sighting updates.
+    """Record how each micro-batch of first-sighting updates changes the new offers per board and day.
 
     The stream runs in update mode, so a batch holds only keys that are new
-    or whose first sighting moved earlier.  They replace their entries in
-    the key table carried over from the previous batch, and the counts are
-    recomputed from that table (one small row per key).
+    or whose first sighting moved earlier.  A key adds one to its new day
+    and takes one from the day it counted for before, which a table of all
+    keys tells.  Each batch writes its changes into its own partition and
+    rewrites only the buckets of the key table that hold its keys.
     """
 
-    def __init__(self, out_root: str, max_broadcast_keys: int = 1_000_000):
-        self.keys_root = os.path.join(out_root, "keys")
+    def __init__(self, spark: SparkSession, out_root: str, buckets: int = 64):
+        self.table = BucketTable(spark, os.path.join(out_root, "keys"), KEY_TABLE_SCHEMA, ("source", "fingerprint"), buckets)
         self.counts_root = os.path.join(out_root, "counts")
         self.stage_root = os.path.join(out_root, "changes")
-        self.max_broadcast_keys = max_broadcast_keys
 
     def __call__(self, changed: DataFrame, epoch: int) -> None:
         self._publish(_staged(changed, self.stage_root, epoch), epoch)
 
     def _publish(self, changed: DataFrame, epoch: int) -> None:
-        spark = changed.sparkSession
-        previous = sinks.current_version(spark, self.keys_root, before_batch=epoch)
-        keys = changed.select("source", "fingerprint", "first_seen")
-        if previous:
-            old = spark.read.schema(KEY_TABLE_SCHEMA).parquet(previous)
-            touched = broadcast_if_small(keys.select("source", "fingerprint"), self.max_broadcast_keys)
-            keys = old.join(touched, ["source", "fingerprint"], "left_anti").unionByName(keys)
-        keys_path = sinks.new_version(self.keys_root)
-        keys.write.parquet(keys_path)
-        table = spark.read.schema(KEY_TABLE_SCHEMA).parquet(keys_path)
-        counts = (table.groupBy("source", utc_date(F.col("first_seen")).alias("day"))
-                  .agg(F.count(F.lit(1)).alias("new_offers")))
-        counts_path = sinks.new_version(self.counts_root)
-        counts.write.parquet(counts_path)
-        sinks.switch_version(spark, self.keys_root, keys_path, epoch)
-        sinks.switch_version(spark, self.counts_root, counts_path, epoch)
-
-
-KEY_TABLE_SCHEMA = "source STRING, fingerprint STRING, first_seen TIMESTAMP"
+        touched = self.table.touched(changed, before_batch=epoch)
+        old = self.table.read(before_batch=epoch, only=touched).withColumnRenamed("first_seen", "was")
+        keys = old.join(changed.select("source", "fingerprint", "first_seen"), ["source", "fingerprint"], "full_outer")
+        moves = (keys.where(F.col("first_seen").isNotNull())
+                 .select("source", F.inline(F.array(F.struct(utc_date(F.col("first_seen")).alias("day"), F.lit(1).alias("change")),
+                                                    F.struct(utc_date(F.col("was")).alias("day"), F.lit(-1).alias("change")))))
+                 .where(F.col("day").isNotNull()))
+        (moves.groupBy("source", "day").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+         .coalesce(1).write.mode("overwrite").parquet(os.path.join(self.counts_root, f"load_batch={epoch}")))
+        self.table.replace(keys.select("source", "fingerprint", F.coalesce("first_seen", "was").alias("first_seen")),
+                           epoch, touched)
 
 
 def start_new_offer_counts(spark: SparkSession, bronze_folder: str, out_dir: str, available_now: bool = True,
@@ -171,15 +174,15 @@ def start_new_offer_counts(spark: SparkSession, bronze_folder: str, out_dir: str
     bronze = read_bronze_stream(spark, bronze_folder, file_glob, files_per_trigger)
     first = (bronze.where(has_key(F.col("fingerprint")))
              .groupBy("source", "fingerprint").agg(F.min("ingested_at").alias("first_seen")))
-    writer = (first.writeStream.outputMode("update").foreachBatch(NewOfferCounts(out_dir))
+    writer = (first.writeStream.outputMode("update").foreachBatch(NewOfferCounts(spark, out_dir))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return _trigger(writer, available_now).start()
 
 
 def read_new_offer_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest published counts of new offers per board and day."""
-    root = os.path.join(out_dir, "counts")
-    return spark.read.schema("source STRING, day DATE, new_offers BIGINT").parquet(sinks.current_version(spark, root))
+    """New offers per board and day after the batches so far."""
+    changes = spark.read.schema("source STRING, day DATE, change BIGINT, load_batch LONG").parquet(os.path.join(out_dir, "counts"))
+    return changes.groupBy("source", "day").agg(F.sum("change").alias("new_offers")).where(F.col("new_offers") > 0)
 
 
 # ----------------------------------------------------------------------------- reject counts

@@ -15,6 +15,7 @@ from hirelake.plans.silver import (API_BOARD, FLAT_BOARD, shape_api_rows, shape_
 from hirelake.operators.bronze import latest_per_key
 from hirelake.sources import envelope as E
 from hirelake.sources.tables import BRONZE_SCHEMA, SILVER_COLUMNS, Tables
+from hirelake.sources.buckets import BucketTable
 from hirelake.streaming import ingest, upkeep
 
 UTC = dt.timezone.utc
@@ -200,7 +201,7 @@ def test_late_and_keyless_messages_survive_redelivery_suppression(spark, scratch
 
 
 def test_repeated_batch_gives_the_same_counts(spark, scratch):
-    counts = upkeep.NewOfferCounts(scratch)
+    counts = upkeep.NewOfferCounts(spark, scratch)
     day = dt.datetime(2026, 11, 3)
     batch = lambda *keys: spark.createDataFrame([("justjoinit", k, day) for k in keys], upkeep.KEY_TABLE_SCHEMA)
     counts(batch("a"), 0)
@@ -218,3 +219,37 @@ def test_deliveries_without_an_id_all_load(spark, scratch):
     loaded = sorted(str(r.fingerprint) for r in ingest.read_loaded_bronze(spark, out).collect())
     assert loaded == ["None", "None", "k1", "k2", "k3"]
     assert [r.message_id for r in ingest.read_quarantine(spark, out).collect()] == [None]
+
+
+def test_updates_leave_other_buckets_alone(spark, scratch):
+    day = dt.datetime(2026, 11, 3)
+    rows = lambda keys, hour: spark.createDataFrame([("a", f"k{k}", day.replace(hour=hour)) for k in keys], upkeep.KEY_TABLE_SCHEMA)
+    table = BucketTable(spark, scratch, upkeep.KEY_TABLE_SCHEMA, ("source", "fingerprint"), buckets=8)
+    assert table.read().count() == 0
+    table.replace(rows(range(50), 1), batch=0)
+    before, changed = table.folders(), rows([7], 2)
+    touched = table.touched(changed)
+    for _ in range(2):  # the second time as after a stop
+        old = table.read(before_batch=1, only=touched).where("fingerprint != 'k7'")
+        table.replace(old.unionByName(changed), batch=1, only=touched)
+        after = table.folders()
+        assert len(touched) == 1 and [i for i in range(8) if before[i] != after[i]] == touched
+        assert sorted((r.fingerprint, r.first_seen.hour) for r in table.read().collect()) == sorted((f"k{k}", 1 + (k == 7)) for k in range(50))
+    table.replace(table.read().limit(0), batch=2, only=touched)
+    assert table.folders()[touched[0]] is None and 0 < table.read().count() < 50
+    again = BucketTable(spark, scratch, upkeep.KEY_TABLE_SCHEMA, ("source", "fingerprint"), buckets=99)
+    assert len(again.folders()) == 8
+
+
+def test_silver_upkeep_rewrites_only_changed_buckets(spark, data_root, scratch):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    folder, out = os.path.join(scratch, "bronze"), os.path.join(scratch, "out")
+    payload = json.dumps({"title": "Dev", "categoryId": 5})
+    for batch in (0, 1):
+        append(spark, folder, [("justjoinit", payload, at(5 + batch), "one key")], BRONZE_SCHEMA)
+        before = upkeep.upkept_table(spark, out).folders()
+        run(upkeep.start_silver_upkeep(spark, folder, t.silver_jobs, t.job_categories, out))
+    after = upkeep.upkept_table(spark, out).folders()
+    assert sum(a != b for a, b in zip(before, after)) == 1
+    got = upkeep.read_upkept_silver(spark, out)
+    assert got.count() == t.silver_jobs.count() + 1 and got.where("job_key = 'one key'").first().ingested_at.day == 6
