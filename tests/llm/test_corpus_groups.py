@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm import near_copies
 from hirelake.llm.common import row_id, word_count
-from hirelake.llm.contamination import find_items, without_items
+from hirelake.llm.contamination import RADIUS, find_items, fingerprinted, near_prints, without_items
 from hirelake.llm.mixing import mix, mixed_documents, mixed_sources_job, split_quotas, targets
 from hirelake.llm.shards import assign_shards, document_shards_job
 from hirelake.operators.components import connected_components
@@ -94,6 +94,49 @@ def test_documents_shorter_than_an_item_are_compared_whole(spark):
         assert found[0, 0].similarity == 33 / 34 and (found[0, 0].start_word, found[0, 0].n_words) == (0, 37)
 
 
+def _best_similarity(text, item):
+    """Brute force: the highest weighted shingle similarity of the item with any window of its length."""
+    def shingles(words):
+        return collections.Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    words, item = text.split(" "), item.split(" ")
+    wanted, best = shingles(item), 0.0
+    if not wanted.keys() & shingles(words).keys():
+        return best
+    for start in range(max(len(words) - len(item), 0) + 1):
+        window = shingles(words[start:start + len(item)])
+        common = (window & wanted).total()
+        best = max(best, common / (window.total() + wanted.total() - common))
+    return best
+
+
+def test_changed_items_are_found_as_by_brute_force(spark):
+    rng = random.Random(12)
+    items = [_texts(100 + n, 1, n)[0] for n in range(16, 61) for _ in range(2)]
+    texts = []
+    for i, item in enumerate(items):
+        words = item.split(" ")
+        if i % 2:
+            words[rng.randrange(len(words))] = "other"
+        else:
+            cut = rng.randrange(1, 2 + len(words) // 9)
+            words = words[cut:] if i % 4 else words[:-cut]
+        texts.append(" ".join([*_texts(200 + i, 1, 30), *words, *_texts(300 + i, 1, 30)] if i % 3 else words))
+    expected = {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if _best_similarity(text, item) >= 0.8}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in find_items(docs, bench).collect()}
+    assert len(expected) > 50 and found <= expected and len(found) >= 0.98 * len(expected)
+
+
+def test_index_leaves_out_unrelated_windows(spark):
+    rows = [(i, t.split(" ")) for i, t in enumerate(_texts(13, 400, 40))]
+    prints = fingerprinted(spark.createDataFrame(rows, "id bigint, words array<string>")).withColumn("n", F.lit(40))
+    windows = prints.select(F.col("id").alias("window"), "n", F.col("n").alias("n_words"), "print")
+    pairs = near_prints(windows, prints.withColumnRenamed("id", "item"), RADIUS).collect()
+    assert {(i, i) for i in range(400)} <= {tuple(p) for p in pairs} and len(pairs) < 410
+
+
 def test_targets_reshare_what_full_sources_cannot_take():
     assert targets([100, 100, 100], [3, 1, 2], 1.5, 2) == [200.0, 250 / 3, 500 / 3]
     assert targets([10, 1000], [3, 1], 1.5, 2) == [20.0, 1495.0]
