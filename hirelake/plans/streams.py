@@ -18,7 +18,7 @@ from hirelake.plans.silver import DEFAULT_OFFER_PREFIX
 from hirelake.session import fresh_dir, state_partitions
 from hirelake.sources import envelope as E
 from hirelake.sources.tables import Tables
-from hirelake.streaming import ingest, upkeep
+from hirelake.streaming import ingest, redelivery, upkeep
 
 # The stored tables sit side by side in one folder; a stream picks its own file.
 TOPIC_FILE = "topic_messages.parquet"
@@ -61,13 +61,8 @@ def dedupe_redelivery_job(spark: SparkSession, base_dir: str, horizon_minutes: i
     """Decoded deliveries without quick repeats of the same keyed message."""
     out = out_dir or fresh_dir(spark, "redelivery")
     decoded = E.decode_envelope(ingest.read_topic_stream(spark, base_dir, TOPIC_FILE))
-    kept = ingest.dedupe_redelivery(decoded, horizon_minutes)
-    with state_partitions(spark):
-        query = (kept.writeStream.format("parquet").outputMode("append")
-                 .option("path", f"{out}/rows").option("checkpointLocation", f"{out}/checkpoint")
-                 .trigger(availableNow=True).start())
-    _finish(query)
-    return spark.read.schema(ingest.REDELIVERY_OUT).parquet(f"{out}/rows")
+    _finish(redelivery.start_redelivery_filter(decoded, out, horizon_minutes))
+    return redelivery.read_deliveries(spark, out)
 
 
 def silver_stream_upkeep_job(spark: SparkSession, base_dir: str, prefix: str = DEFAULT_OFFER_PREFIX,

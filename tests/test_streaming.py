@@ -16,7 +16,7 @@ from hirelake.operators.bronze import latest_per_key
 from hirelake.sources import envelope as E
 from hirelake.sources.tables import BRONZE_SCHEMA, SILVER_COLUMNS, Tables
 from hirelake.sources.buckets import BucketTable
-from hirelake.streaming import ingest, upkeep
+from hirelake.streaming import ingest, redelivery, upkeep
 
 UTC = dt.timezone.utc
 TOPIC = "message_id STRING, publish_time TIMESTAMP, delivery_attempt INT, data STRING"
@@ -75,11 +75,8 @@ def test_dedupe_redelivery_horizon(spark, scratch):
                           msg("e", at(30, 1), fp=None), msg("f", at(30, 1), fp=None),          # keyless: kept
                           msg("g", at(23), ingested="2026-01-23T06:00:00Z", fp="w")])          # week old: kept
     decoded = E.decode_envelope(ingest.read_topic_stream(spark, topic))
-    q = (ingest.dedupe_redelivery(decoded, 10).writeStream.format("parquet")
-         .option("path", f"{out}/rows").option("checkpointLocation", f"{out}/cp")
-         .trigger(availableNow=True).start())
-    run(q)
-    kept = sorted(r.message_id for r in spark.read.schema(ingest.REDELIVERY_OUT).parquet(f"{out}/rows").collect())
+    run(redelivery.start_redelivery_filter(decoded, out, 10))
+    kept = sorted(r.message_id for r in redelivery.read_deliveries(spark, out).collect())
     assert kept == ["a", "c", "d", "e", "f", "g"]
 
 
@@ -194,10 +191,23 @@ def test_late_and_keyless_messages_survive_redelivery_suppression(spark, scratch
     topic = _topic(spark, scratch, [_delivery("a", 1, 0, _envelope("k"), 5)], [_delivery("b", 1, 3, _envelope("k"), 5)],
                    [_delivery("c", 1, 0, _envelope("k"), 3), _delivery("d", 1, 0, _envelope(None), 3)])
     out = os.path.join(scratch, "out")
-    kept = ingest.dedupe_redelivery(E.decode_envelope(ingest.read_topic_stream(spark, topic, files_per_trigger=1)))
-    (kept.writeStream.trigger(availableNow=True).option("checkpointLocation", os.path.join(scratch, "cp"))
-     .format("parquet").start(out).awaitTermination())
-    assert sorted(r.message_id for r in spark.read.parquet(out).collect()) == ["a", "c", "d"]
+    run(redelivery.start_redelivery_filter(E.decode_envelope(ingest.read_topic_stream(spark, topic, files_per_trigger=1)), out))
+    assert sorted(r.message_id for r in redelivery.read_deliveries(spark, out).collect()) == ["a", "c", "d"]
+
+
+def test_redelivery_state_ends_with_the_horizon(spark, scratch):
+    keys = [_delivery(f"m{i}", 1, 0, _envelope(f"k{i}")) for i in range(20)]
+    late = [_delivery("late", 1, 1, _envelope("k3")), _delivery("keyless", 1, 1, _envelope(None)), _delivery("new", 1, 1, _envelope("k99"))]
+    topic = _topic(spark, scratch, keys, [_delivery("repeat", 1, 9, _envelope("k3"))], [_delivery("next day", 1, 0, _envelope("k3"), 4)], late)
+    out = os.path.join(scratch, "out")
+    run(redelivery.start_redelivery_filter(E.decode_envelope(ingest.read_topic_stream(spark, topic, files_per_trigger=1)), out))
+    remembered = [redelivery.read_recent_keys(spark, os.path.join(out, "recent"), n).count() for n in range(3)]
+    assert remembered == [20, 20, 1]
+    expected = sorted([f"m{i}" for i in range(20)] + ["next day", "late", "keyless", "new"])
+    assert sorted(r.message_id for r in redelivery.read_deliveries(spark, out).collect()) == expected
+    again = E.decode_envelope(spark.read.parquet(os.path.join(topic, "1.parquet")))
+    redelivery.RedeliveryFilter(out, 10, 60)(again, 1)  # as after a stop
+    assert sorted(r.message_id for r in redelivery.read_deliveries(spark, out).collect()) == expected
 
 
 def test_repeated_batch_gives_the_same_counts(spark, scratch):
