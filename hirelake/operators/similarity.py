@@ -1,15 +1,13 @@
-"""Near-duplicate texts by MinHash locality-sensitive hashing.
+"""Near-duplicate texts, found through their rarest shingles.
 
 A text's shingles are its 3-word sequences of lower-cased words, hashed
-to 64 bits.  Shingling and the MinHash signature are computed per text in
-an Arrow-batched pandas UDF with numpy (one vectorised pass over each
-text, where Spark's lambda functions would evaluate every element
-separately).  Everything else is Spark: texts with identical shingle
-sets are collapsed so repeated templates never crowd a bucket; sets that
-agree on every value of at least one band become candidates; and every
-candidate is verified with its exact Jaccard similarity.  With 20 bands
-of 5 rows a pair of similarity 0.9 is missed with probability below
-1e-7, and verification removes every false candidate.
+to 64 bits in an Arrow-batched pandas UDF.  Texts with identical shingle
+sets are collapsed first.  Two sets of similarity ``threshold`` or more
+cannot differ in all of their rarest shingles: in any common order, the
+first ``size - ceil(threshold * size) + 1`` shingles of one share a member
+with those of the other.  Taken from the rarest on, these few are seldom
+shared by chance or by a common template, so joining on them gives every
+pair and few others; each is then measured exactly.
 """
 
 from __future__ import annotations
@@ -27,11 +25,6 @@ from hirelake.session import ship_package
 from hirelake.sources.tables import stored
 
 _WORD_BREAK = re.compile(r"[\s\x1c-\x1f]+")
-_SIG_SIZE = 100
-# Fixed odd multipliers and offsets of the multiply-add hash family (mod 2**64).
-_RNG = np.random.default_rng(20240917)
-_MUL = (_RNG.integers(1, 2 ** 63, size=_SIG_SIZE, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
-_ADD = _RNG.integers(0, 2 ** 63, size=_SIG_SIZE, dtype=np.uint64)
 
 
 def shingle_set(text: str | None, width: int = 3) -> np.ndarray:
@@ -46,23 +39,13 @@ def shingle_set(text: str | None, width: int = 3) -> np.ndarray:
                                  dtype=np.uint64, count=len(grams)).view(np.int64))
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
-    """MinHash values of one shingle set under the fixed hash family."""
-    h = hashes.view(np.uint64)
-    with np.errstate(over="ignore"):
-        values = _MUL[:, None] * h[None, :] + _ADD[:, None]
-    return values.min(axis=1).view(np.int64)
+def _shingle_sets(texts: pd.Series) -> pd.Series:
+    return pd.Series([shingle_set(text) for text in texts])
 
 
-def _shingles_and_signature(texts: pd.Series) -> pd.DataFrame:
-    sets = [shingle_set(t) for t in texts]
-    sigs = [signature(s) if len(s) else np.empty(0, dtype=np.int64) for s in sets]
-    return pd.DataFrame({"sh": sets, "sig": sigs})
-
-
-def shingles_and_signature(text: Column) -> Column:
-    """Struct of the sorted shingle-hash set ``sh`` and the MinHash signature ``sig`` of a text."""
-    return pandas_udf(_shingles_and_signature, "struct<sh:array<bigint>,sig:array<bigint>>")(text)
+def shingle_sets(text: Column) -> Column:
+    """The sorted shingle-hash set of a text."""
+    return pandas_udf(_shingle_sets, "array<bigint>")(text)
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -70,26 +53,38 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)).cast("double") / F.size(F.array_union(a, b))
 
 
-def near_duplicates(docs: DataFrame, key: str, text: str, threshold: float = 0.9,
-                    bands: int = 20, rows: int = 5) -> DataFrame:
+def rarest_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """``(set_id, size, shingle)``: those of each set's rarest shingles that another set could share.
+
+    ``sets`` holds each set ``sh`` once, under its ``set_id``.
+    """
+    members = sets.select("set_id", F.size("sh").alias("size"), F.explode("sh").alias("shingle"))
+    shared = members.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    # Shingles of a single set are the rarest of all; they only use up places.
+    own = F.col("size") - F.size("by_rarity")
+    first = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
+    return (members.join(shared, "shingle").groupBy("set_id", "size")
+            .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("by_rarity"))
+            .select("set_id", "size", F.explode(F.slice("by_rarity", 1, F.greatest(first - own, F.lit(0)).cast("int"))).alias("rare"))
+            .select("set_id", "size", "rare.shingle"))
+
+
+def near_duplicates(docs: DataFrame, key: str, text: str, threshold: float = 0.9) -> DataFrame:
     """Pairs ``key_a < key_b`` whose texts have shingle Jaccard similarity >= ``threshold``.
 
     Texts with fewer than three words have no shingles and pair with nothing.
     """
-    assert bands * rows <= _SIG_SIZE
     ship_package(docs.sparkSession)
     # Written once: every step below would otherwise cut the texts into shingles again.
-    sets = stored(docs.select(F.col(key).alias("key"), shingles_and_signature(F.col(text)).alias("s"))
-                  .select("key", "s.sh", "s.sig")
+    sets = stored(docs.select(F.col(key).alias("key"), shingle_sets(F.col(text)).alias("sh"))
                   .where(F.size("sh") > 0)
                   .withColumn("set_id", F.xxhash64("sh")), "shingle-sets")
-    reps = sets.groupBy("set_id").agg(F.first("sh").alias("sh"), F.first("sig").alias("sig"))
-    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                            lambda j: F.xxhash64(j, F.slice(F.col("sig"), j * rows + 1, rows)))
-    buckets = reps.select("set_id", F.explode(band_keys).alias("bucket"))
-    a, b = buckets.alias("a"), buckets.alias("b")
-    candidates = (a.join(b, F.col("a.bucket") == F.col("b.bucket"))
+    reps = sets.groupBy("set_id").agg(F.first("sh").alias("sh"))
+    rare = stored(rarest_shingles(reps, threshold), "rare-shingles")
+    a, b = rare.alias("a"), rare.alias("b")
+    candidates = (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
                   .where(F.col("a.set_id") < F.col("b.set_id"))
+                  .where(F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9)
                   .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
                   .distinct())
     ra, rb = reps.alias("ra"), reps.alias("rb")

@@ -8,7 +8,7 @@ from __future__ import annotations
 import itertools
 import random
 
-from hirelake.operators.similarity import near_duplicates
+from hirelake.operators.similarity import near_duplicates, rarest_shingles, shingle_sets
 from hirelake.plans.predict import held_out_accuracy
 from hirelake.sources.tables import Tables
 
@@ -47,6 +47,22 @@ def test_near_duplicates_match_brute_force(spark):
         assert abs(s - truth[pair]) < 1e-12
 
 
+def test_copies_of_a_template_below_the_threshold_are_not_compared(spark):
+    rnd = random.Random(8)
+    template, texts = rnd.choices(VOCAB, k=120), []
+    for i in range(200):
+        words = list(template)
+        for block in range(4):
+            words[5 + 30 * block + rnd.randrange(20)] = f"own{i}x{block}"
+        texts.append((i, " ".join(words)))
+    texts += [(1000, texts[0][1] + " end"), (1001, None)]
+    docs = spark.createDataFrame(texts, "set_id BIGINT, text STRING")
+    rare = rarest_shingles(docs.select("set_id", shingle_sets("text").alias("sh")), 0.9)
+    crowds = rare.groupBy("shingle").count()
+    assert crowds.where("count > 20").isEmpty()
+    assert [tuple(r)[:2] for r in near_duplicates(docs, "set_id", "text").collect()] == [(0, 1000)]
+
+
 def test_categories_of_held_out_labelled_offers(spark, data_root):
     accuracy, baseline = held_out_accuracy(Tables(spark, f"{data_root}/sf0.01").labelled_offers)
     assert accuracy > 0.8 > 2 * baseline
