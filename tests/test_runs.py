@@ -11,7 +11,7 @@ import pytest
 
 from hirelake.operators.chains import chain_starts
 from hirelake.plans import runs
-from hirelake.sources.tables import SCHEMAS, read_table
+from hirelake.sources.tables import SCHEMAS, read_table, table_path
 from hirelake.streaming import outages
 from hirelake.streaming.ingest import read_stream
 
@@ -109,3 +109,11 @@ def test_attempt_log_goes_on_after_a_stop(spark, scratch):
     assert load(rows[:2] + rows[4:]) == _outages(rows[:2] + rows[4:], dt.timedelta(minutes=30))
     # The late rows close the gap, and a repeated row counts once.
     assert load(rows[1:4]) == _outages(rows, dt.timedelta(minutes=30)) and len(_outages(rows, dt.timedelta(minutes=30))) == 1
+
+
+def test_outages_of_a_log_stored_in_several_files(spark, scratch):
+    rows = [("https://a.example/1", n, 500, None, None, START + dt.timedelta(hours=n)) for n in range(3)]
+    for row in rows:
+        (spark.createDataFrame([row], SCHEMAS["crawl_attempts"]).coalesce(1).write.mode("append")
+         .parquet(table_path(scratch, "crawl_attempts")))
+    assert {tuple(r) for r in runs.crawl_outages_job(spark, scratch).collect()} == _outages(rows, dt.timedelta(minutes=30))
