@@ -17,12 +17,11 @@ from hirelake.plans.messages import publish_api_offers_job
 from hirelake.plans.silver import DEFAULT_OFFER_PREFIX
 from hirelake.session import fresh_dir, state_partitions
 from hirelake.sources import envelope as E
-from hirelake.sources.tables import Tables
+from hirelake.sources.tables import Tables, stream_path
 from hirelake.streaming import ingest, redelivery, upkeep
 
 # The stored tables sit side by side in one folder; a stream picks its own file.
 TOPIC_FILE = "topic_messages.parquet"
-BRONZE_FILE = "bronze_offers.parquet"
 
 
 def _finish(query) -> None:
@@ -71,8 +70,8 @@ def silver_stream_upkeep_job(spark: SparkSession, base_dir: str, prefix: str = D
     t = Tables(spark, base_dir)
     out = out_dir or fresh_dir(spark, "silver-upkeep")
     with state_partitions(spark):
-        query = upkeep.start_silver_upkeep(spark, base_dir, t.silver_jobs, t.job_categories, out, prefix,
-                                           file_glob=BRONZE_FILE)
+        query = upkeep.start_silver_upkeep(spark, stream_path(base_dir, "bronze_offers"), t.silver_jobs,
+                                           t.job_categories, out, prefix)
     _finish(query)
     return upkeep.read_upkept_silver(spark, out)
 
@@ -81,7 +80,7 @@ def daily_new_offers_stream_job(spark: SparkSession, base_dir: str, out_dir: str
     """New offers per board and day, from bronze read as a stream."""
     out = out_dir or fresh_dir(spark, "new-offers")
     with state_partitions(spark):
-        query = upkeep.start_new_offer_counts(spark, base_dir, out, file_glob=BRONZE_FILE)
+        query = upkeep.start_new_offer_counts(spark, stream_path(base_dir, "bronze_offers"), out)
     _finish(query)
     return upkeep.read_new_offer_counts(spark, out)
 

@@ -10,11 +10,12 @@ import os
 from pyspark.sql import functions as F
 
 from hirelake.operators.merge import merge_touch
+from hirelake.plans import streams
 from hirelake.plans.silver import (API_BOARD, FLAT_BOARD, shape_api_rows, shape_flat_rows, unique_per_key,
                                    with_all_columns)
 from hirelake.operators.bronze import latest_per_key
 from hirelake.sources import envelope as E
-from hirelake.sources.tables import BRONZE_SCHEMA, SILVER_COLUMNS, Tables
+from hirelake.sources.tables import BRONZE_SCHEMA, SCHEMAS, SILVER_COLUMNS, Tables, table_path
 from hirelake.sources.buckets import BucketTable
 from hirelake.streaming import ingest, redelivery, upkeep
 
@@ -263,3 +264,20 @@ def test_silver_upkeep_rewrites_only_changed_buckets(spark, data_root, scratch):
     assert sum(a != b for a, b in zip(before, after)) == 1
     got = upkeep.read_upkept_silver(spark, out)
     assert got.count() == t.silver_jobs.count() + 1 and got.where("job_key = 'one key'").first().ingested_at.day == 6
+
+
+def test_new_offers_of_bronze_stored_in_several_files(spark, scratch):
+    for day in (5, 6):
+        append(spark, table_path(scratch, "bronze_offers"), [("a", "{}", at(day), "k1"), ("a", "{}", at(day), f"k{day}")], BRONZE_SCHEMA)
+    got = {(r.source, r.day, r.new_offers) for r in streams.daily_new_offers_stream_job(spark, scratch).collect()}
+    assert got == {("a", dt.date(2026, 1, 5), 2), ("a", dt.date(2026, 1, 6), 1)}
+
+
+def test_silver_upkeep_from_bronze_stored_in_several_files(spark, scratch):
+    append(spark, table_path(scratch, "silver_jobs"), [], SCHEMAS["silver_jobs"])
+    append(spark, table_path(scratch, "job_categories"), [(5, "Python")], SCHEMAS["job_categories"])
+    for key in ("x", "y"):
+        append(spark, table_path(scratch, "bronze_offers"),
+               [("justjoinit", json.dumps({"title": key.upper(), "categoryId": 5}), at(2), key)], BRONZE_SCHEMA)
+    got = {(r.job_key, r.title) for r in streams.silver_stream_upkeep_job(spark, scratch).collect()}
+    assert got == {("x", "X"), ("y", "Y")}
