@@ -59,7 +59,7 @@ def dedupe_redelivery_job(spark: SparkSession, base_dir: str, horizon_minutes: i
                           out_dir: str | None = None) -> DataFrame:
     """Decoded deliveries without quick repeats of the same keyed message."""
     out = out_dir or fresh_dir(spark, "redelivery")
-    decoded = E.decode_envelope(ingest.read_topic_stream(spark, base_dir, TOPIC_FILE))
+    decoded = E.decode_envelope(ingest.read_topic_stream(spark, stream_path(base_dir, "topic_messages")))
     _finish(redelivery.start_redelivery_filter(decoded, out, horizon_minutes))
     return redelivery.read_deliveries(spark, out)
 

@@ -281,3 +281,9 @@ def test_silver_upkeep_from_bronze_stored_in_several_files(spark, scratch):
                [("justjoinit", json.dumps({"title": key.upper(), "categoryId": 5}), at(2), key)], BRONZE_SCHEMA)
     got = {(r.job_key, r.title) for r in streams.silver_stream_upkeep_job(spark, scratch).collect()}
     assert got == {("x", "X"), ("y", "Y")}
+
+
+def test_redelivery_over_a_topic_stored_in_several_files(spark, scratch):
+    for row in (msg("a", at(30)), msg("b", at(30, 5)), msg("c", at(30, 20))):
+        append(spark, table_path(scratch, "topic_messages"), [row])
+    assert {r.message_id for r in streams.dedupe_redelivery_job(spark, scratch).collect()} == {"a", "c"}
