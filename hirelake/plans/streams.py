@@ -34,7 +34,7 @@ def ingest_topic_to_bronze_job(spark: SparkSession, base_dir: str, out_dir: str
     """Load every topic delivery into bronze as a stream; return bronze as written."""
     out = out_dir or fresh_dir(spark, "topic-ingest")
     with state_partitions(spark):
-        query = ingest.start_bronze_ingest(spark, base_dir, out, file_glob=TOPIC_FILE)
+        query = ingest.start_bronze_ingest(spark, stream_path(base_dir, "topic_messages"), out)
     _finish(query)
     return ingest.read_loaded_bronze(spark, out)
 

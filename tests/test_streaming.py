@@ -287,3 +287,9 @@ def test_redelivery_over_a_topic_stored_in_several_files(spark, scratch):
     for row in (msg("a", at(30)), msg("b", at(30, 5)), msg("c", at(30, 20))):
         append(spark, table_path(scratch, "topic_messages"), [row])
     assert {r.message_id for r in streams.dedupe_redelivery_job(spark, scratch).collect()} == {"a", "c"}
+
+
+def test_ingest_of_a_topic_stored_in_several_files(spark, scratch):
+    for row in (msg("a", at(30), fp="k1"), msg("a", at(30, 5), 2, fp="k1"), msg("b", at(30, 6), fp="k2")):
+        append(spark, table_path(scratch, "topic_messages"), [row])
+    assert sorted(r.fingerprint for r in streams.ingest_topic_to_bronze_job(spark, scratch).collect()) == ["k1", "k2"]
