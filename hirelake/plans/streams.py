@@ -20,9 +20,6 @@ from hirelake.sources import envelope as E
 from hirelake.sources.tables import Tables, stream_path
 from hirelake.streaming import ingest, redelivery, upkeep
 
-# The stored tables sit side by side in one folder; a stream picks its own file.
-TOPIC_FILE = "topic_messages.parquet"
-
 
 def _finish(query) -> None:
     query.awaitTermination()
@@ -88,5 +85,5 @@ def daily_new_offers_stream_job(spark: SparkSession, base_dir: str, out_dir: str
 def stream_reject_counts_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliveries and messages per hour and outcome, from the topic read as a stream."""
     out = out_dir or fresh_dir(spark, "reject-counts")
-    _finish(upkeep.start_reject_counts(spark, base_dir, out, file_glob=TOPIC_FILE))
+    _finish(upkeep.start_reject_counts(spark, stream_path(base_dir, "topic_messages"), out))
     return upkeep.read_reject_counts(spark, out)

@@ -293,3 +293,10 @@ def test_ingest_of_a_topic_stored_in_several_files(spark, scratch):
     for row in (msg("a", at(30), fp="k1"), msg("a", at(30, 5), 2, fp="k1"), msg("b", at(30, 6), fp="k2")):
         append(spark, table_path(scratch, "topic_messages"), [row])
     assert sorted(r.fingerprint for r in streams.ingest_topic_to_bronze_job(spark, scratch).collect()) == ["k1", "k2"]
+
+
+def test_reject_counts_of_a_topic_stored_in_several_files(spark, scratch):
+    for row in (msg("a", at(30)), msg("a", at(30, 5), 2), ("b", at(30, 6), 1, "%%%")):
+        append(spark, table_path(scratch, "topic_messages"), [row])
+    got = {(r.outcome, r.deliveries, r.messages) for r in streams.stream_reject_counts_job(spark, scratch).collect()}
+    assert got == {("accepted", 2, 1), ("base64", 1, 1)}
