@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordEncoder(dict):
     """Maps a word to its token ids, packed as unsigned integers of ``dtype``.
 
-    It fits tokenizers that drop white space, ignore case and never join
-    ASCII letters with punctuation; for these the ids of a text are those of its
-    words in order, and most words of a corpus have been met before.  The
-    memory is emptied when it holds ``REMEMBERED_WORDS`` words.
+    It fits tokenizers that drop white space, ignore case, and take runs of
+    letters, digits and punctuation each on their own; for these the ids of a
+    text are those of its words in order, and most words of a corpus have
+    been met before.  The memory is emptied when it holds
+    ``REMEMBERED_WORDS`` words.
     """
 
     def __init__(self, path: str):
@@ -26,23 +29,39 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
+        self.letters = self._latin_letters()
+        letters = "".join(map(chr, self.letters))
+        # An apostrophe is left out, as tokenizers may join it with the letters that follow.
+        self.plain = re.compile(rf"[{letters}!-&(-~]+").fullmatch
+        self.only_letters = re.compile(rf"[{letters}]+").fullmatch
+        self.runs = re.compile(rf"[{letters}]+|[0-9]+|[^{letters}0-9]+").findall
+
+    def _latin_letters(self) -> dict[int, str]:
+        """What the vocabulary has for each Latin letter, for those that stay one letter once normalised."""
+        forms, normalizer = {}, self.tokenizer.normalizer
+        for letter in filter(str.isalpha, map(chr, range(0x250))):
+            normal = normalizer.normalize_str(letter) if normalizer else letter
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+            if len(normal) == 1 and len(pieces) == 1:
+                forms[ord(letter)] = pieces[0][0]
+        return forms
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        # Other letters may end in a combining mark once normalised, which the tokenizer joins with what follows.
-        if len(word) > 1 and word[-1] in ",." and word.isascii() and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha():
-            lower = word.lower()
-            ids = self[lower] if lower != word else self._pack(t.id for t in self.tokenizer.model.tokenize(word))
+        if self.only_letters(word):
+            ids = self._pack([token.id for token in self.model.tokenize(word.translate(self.letters))])
+        elif self.plain(word) and len(runs := self.runs(word)) > 1 and not any(token in word for token in self.added):
+            ids = b"".join([self[run] for run in runs])
         else:
             ids = self._pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
-    def _pack(self, ids) -> bytes:
-        return np.array(list(ids), dtype=self.dtype).tobytes()
+    def _pack(self, ids: list[int]) -> bytes:
+        return pack(f"<{len(ids)}{self.dtype.char}", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a whole text (null: none)."""

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from hirelake.llm import archives, line_quality, page_text, toxicity
 from hirelake.llm.token_edits import TokenTree, apply_edits, build_token_trees, token_total
 from hirelake.llm.token_files import read_token_files, write_token_files
-from hirelake.llm.words import default_tokenizer, word_encoder
+from hirelake.llm.words import WordEncoder, default_tokenizer, word_encoder
 
 ODD_TEXTS = [None, "", " \n\n ", "a b c d e a b c d e f", "x\x0by\x0c\rz\x85w\n\nx\nx\n x", "ÉTÉ İSTANBUL ΣΑΣ. don't <|endoftext|>",
              "one, two. one, two. three!!\n" * 40, "w" * 5000, "tab\tb\r\nc, ,, .. a.b.", "GELDİ. GELDİ, été."]
@@ -193,3 +193,23 @@ def test_toxicity_on_held_out_texts(spark, data_root):
     both = scores.merge(labels, on="doc_id")
     assert ((both["predicted"] == both["toxic"]).mean()) > 0.97
     assert both.loc[both["toxic"] == 1, "predicted"].mean() > 0.85
+
+
+def test_new_words_of_known_parts_skip_the_whole_tokenizer(monkeypatch):
+    encoder = WordEncoder(default_tokenizer())
+    plain, asked = encoder.tokenizer, []
+    # Made-up words: accents, capitals, digits, added tokens, apostrophes and letters that change once normalised.
+    words = ["thessted&&&", "Ñezque!!", "ÊTRE", "a1b22,c", "it's", "x<|endoftext|>y", "İ.", "été", "ΣΑΣ", "...'s", ""]
+    for word in words:
+        ids = plain.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(word), dtype=encoder.dtype).tolist() == ids
+
+    class Counted:
+        def encode(self, word, add_special_tokens):
+            asked.append(word)
+            return plain.encode(word, add_special_tokens=add_special_tokens)
+
+    encoder.clear()
+    monkeypatch.setattr(encoder, "tokenizer", Counted())
+    encoder.encode("thessted&&& ofonble&&& Ñezque&&& ÊTRE")
+    assert asked == ["&&&"]
