@@ -21,6 +21,8 @@ from hirelake.llm.words import word_encoder
 from hirelake.session import ship_package
 
 SEGMENT = re.compile(r"(?:[^ \n]*[ \n]+){16}|[^ \n]*(?:[ \n]+[^ \n]*)*\Z")
+# Results leave a task in pieces of so many rows, as a whole batch of texts and trees takes much memory.
+ROWS_AT_ONCE = 500
 EDITS = "array<struct<start:int,removed:int,inserted:string>>"
 
 
@@ -97,8 +99,9 @@ def build_token_trees(docs: DataFrame, tokenizer: str, text: str = "text") -> Da
     def build(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         count = word_encoder(tokenizer).count
         for texts in batches:
-            trees = [TokenTree.build(t or "", count) for t in texts]
-            yield pd.DataFrame({"chars": [t.chars for t in trees], "tokens": [t.tokens for t in trees]})
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                trees = [TokenTree.build(t or "", count) for t in texts[at:at + ROWS_AT_ONCE]]
+                yield pd.DataFrame({"chars": [t.chars for t in trees], "tokens": [t.tokens for t in trees]})
 
     return docs.withColumn("token_tree", build(F.col(text)))
 
@@ -132,7 +135,11 @@ def apply_edits(docs: DataFrame, tokenizer: str, text: str = "text", edits: str
                                                 step["inserted"] or "", count)
                         encoded += size
                 rows.append((value, tree.chars, tree.tokens, encoded))
-            yield pd.DataFrame(rows, columns=["text", "chars", "tokens", "encoded"])
+                if len(rows) == ROWS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=["text", "chars", "tokens", "encoded"])
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=["text", "chars", "tokens", "encoded"])
 
     done = docs.withColumn("edited_row", edit(F.col(text), F.col("token_tree"), F.col(edits).cast(EDITS)))
     return (done.withColumn(text, F.col("edited_row.text"))

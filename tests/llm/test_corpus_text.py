@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from hirelake.llm import archives, line_quality, page_text, toxicity
-from hirelake.llm.token_edits import TokenTree, apply_edits, build_token_trees, token_total
+from hirelake.llm.token_edits import ROWS_AT_ONCE, TokenTree, apply_edits, build_token_trees, token_total
 from hirelake.llm.token_files import read_token_files, write_token_files
 from hirelake.llm.words import WordEncoder, default_tokenizer, word_encoder
 
@@ -213,3 +213,17 @@ def test_new_words_of_known_parts_skip_the_whole_tokenizer(monkeypatch):
     monkeypatch.setattr(encoder, "tokenizer", Counted())
     encoder.encode("thessted&&& ofonble&&& Ñezque&&& ÊTRE")
     assert asked == ["&&&"]
+
+
+def test_token_trees_of_batches_larger_than_one_piece(spark):
+    texts = [f"made up text {n}" for n in range(ROWS_AT_ONCE + 3)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, str(2 * len(texts)))
+    try:
+        docs = (spark.createDataFrame([(t,) for t in texts], "text STRING").coalesce(1)
+                .selectExpr("text", "text AS was", "array(struct(0 AS start, 4 AS removed, 'new' AS inserted)) AS edits"))
+        rows = apply_edits(build_token_trees(docs, default_tokenizer()), default_tokenizer()).select("was", "text").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(r.was for r in rows) == sorted(texts) and all(r.text == "new" + r.was[4:] for r in rows)
