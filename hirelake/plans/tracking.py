offer_versions: put sightings in order without their payloads

Symptom: offer_versions wrote and read about four times its input in shuffles, and parsed the payload of every sighting.
Evidence: over 0.07 GB the second shuffle carried 178 MB: each sighting's payload and field digests, though most sightings repeat the text before them.
Fix: order only times and text digests, then fetch and parse payloads where the text changes; digests are kept as bytes instead of hex text.
Effect: at 1 GB of input CPU 677 -> 426 s, shuffle 3.33 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 411 -> 310 MB; at 6 GB of input CPU 2902 -> 1409 s, shuffle 23.56 -> 10.82 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.27 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 453 -> 487 MB; with hot keys, at 1 GB of input CPU 577 -> 538 s, shuffle 2.44 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 411 -> 310 MB.

@@ -63,7 +63,7 @@ def offer_survival_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- versions
 
-CONTENT = "struct<whole:string,fields:map<string,string>>"
+CONTENT = "struct<whole:binary,fields:map<string,binary>>"
 
 
 def _number(text: str) -> dict:
@@ -76,8 +76,8 @@ def _unknown_constant(text: str):
     raise ValueError(f"{text} is no JSON value")
 
 
-def _digest(value) -> str:
-    return hashlib.sha1(json.dumps(value, sort_keys=True).encode()).hexdigest()
+def _digest(value) -> bytes:
+    return hashlib.sha1(json.dumps(value, sort_keys=True).encode()).digest()
 
 
 def _content(payload: str) -> dict:
@@ -85,7 +85,7 @@ def _content(payload: str) -> dict:
     try:
         value = json.loads(payload, parse_int=_number, parse_float=_number, parse_constant=_unknown_constant)
     except (ValueError, ArithmeticError, RecursionError):
-        return {"whole": "text " + hashlib.sha1(payload.encode("utf-8", "replace")).hexdigest(), "fields": None}
+        return {"whole": b"text " + hashlib.sha1(payload.encode("utf-8", "replace")).digest(), "fields": None}
     is_object = isinstance(value, dict) and "\0number" not in value
     return {"whole": _digest(value), "fields": {k: _digest(v) for k, v in value.items()} if is_object else None}
 
@@ -101,20 +101,35 @@ def offer_versions(bronze: DataFrame) -> DataFrame:
     as parsed JSON.  Rows of one collection time are one sighting, and are
     reduced inside each task, so an offer repeated many times per run
     leaves one row per run to put in order.
+
+    Most sightings repeat the text of the one before.  Only times and text
+    digests are put in order to find them; payloads are fetched and parsed
+    where the text changes.
     """
     ship_package(bronze.sparkSession)
     offer = ["source", "fingerprint"]
-    sightings = (bronze.where(has_key(F.col("fingerprint"))).groupBy(*offer, "ingested_at")
-                 .agg(F.max("payload").alias("payload"))
-                 .withColumn("content", pandas_udf(_contents, CONTENT)("payload")))
+    # One struct as key, so that the join also finds sightings without a source or time.
+    sighting = F.struct(*offer, "ingested_at")
+    sightings = (bronze.where(has_key(F.col("fingerprint"))).groupBy(sighting.alias("sighting"))
+                 .agg(F.max("payload").alias("payload")))
     in_time = Window.partitionBy(*offer).orderBy("ingested_at")
+    same_text = F.col("text") == F.lag("text").over(in_time)
+    texts = (sightings.select("sighting.*", F.unhex(F.sha1("payload")).alias("text"))
+             .withColumn("text_number", F.count_if(~F.coalesce(same_text, F.lit(False))).over(in_time))
+             .groupBy(*offer, "text_number")
+             .agg(F.min(sighting).alias("sighting"), F.min("ingested_at").alias("valid_from"),
+                  F.max("ingested_at").alias("last_seen"))
+             .drop(*offer, "text_number")
+             .join(sightings, "sighting")
+             .select("sighting.*", "valid_from", "last_seen", "payload",
+                     pandas_udf(_contents, CONTENT)("payload").alias("content")))
     changed = ~F.col("content.whole").eqNullSafe(F.lag("content.whole").over(in_time))
-    versions = (sightings.withColumn("starts", changed)
+    versions = (texts.withColumn("starts", changed)
                 .withColumn("version", F.sum(F.col("starts").cast("bigint")).over(in_time))
                 .groupBy(*offer, "version")
-                .agg(F.min("ingested_at").alias("valid_from"), F.max("ingested_at").alias("last_seen"),
+                .agg(F.min("valid_from").alias("valid_from"), F.max("last_seen").alias("last_seen"),
                      F.max(F.when(F.col("starts"), F.col("payload"))).alias("payload"),
-                     F.min_by("content.fields", "ingested_at").alias("fields")))
+                     F.min_by("content.fields", "valid_from").alias("fields")))
     by_version = Window.partitionBy(*offer).orderBy("version")
     now, before = F.col("fields"), F.col("fields_before")
     differing = F.filter(F.array_union(F.map_keys(now), F.map_keys(before)),

@@ -6,7 +6,7 @@ import os
 import re
 
 from hirelake.operators.bronze import lookback
-from hirelake.plans import fields, pages, reports
+from hirelake.plans import fields, pages, reports, tracking
 from hirelake.plans.silver import silver_rows_api
 from hirelake.sources import sinks
 from hirelake.sources.tables import Tables
@@ -57,3 +57,10 @@ def test_newest_row_per_key_is_aggregated_before_the_shuffle(spark, data_root):
     text = formatted(silver_rows_api(t.bronze_offers, t.job_categories, "2026-12-31"))
     assert text.count("SortAggregate") + text.count("HashAggregate") >= 2
     assert "Window" not in text.split("\n\n")[0]
+
+
+def test_sightings_are_put_in_order_without_their_payloads(spark, data_root):
+    text = formatted(tracking.offer_versions(Tables(spark, f"{data_root}/sf0.001").bronze_offers))
+    by_offer = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\n"
+                          r"Arguments: hashpartitioning\(source#\d+, fingerprint#\d+, \d+\)", text)
+    assert ["payload#" in columns for columns in by_offer] == [False, True]

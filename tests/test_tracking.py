@@ -46,6 +46,17 @@ def test_versions(spark):
     }
 
 
+def test_versions_of_rows_without_source_or_time(spark):
+    rows = [(None, '{"a": 1}', None, "k"), (None, '{"a": 1}', at(2), "k"), (None, '{"a": 1.0}', at(3), "k"),
+            (None, '{"a": 2}', at(4), "k"), (None, '{"a": 2}', at(4), "k"), ("solidjobs", "{}", None, "k"),
+            ("solidjobs", '{"b": 1}', at(1), "k")]
+    got = {(r.source, r.version): (r.valid_from and r.valid_from.day, r.valid_to and r.valid_to.day,
+                                   r.last_seen and r.last_seen.day, r.payload, r.changed)
+           for r in offer_versions(spark.createDataFrame(rows, BRONZE_SCHEMA)).collect()}
+    assert got == {(None, 1): (2, 4, 3, '{"a": 1}', []), (None, 2): (4, None, 4, '{"a": 2}', ["a"]),
+                   ("solidjobs", 1): (None, 1, None, "{}", []), ("solidjobs", 2): (1, None, 1, '{"b": 1}', None)}
+
+
 def test_survival_counts_open_offers_at_risk(spark):
     rows = [("solidjobs", json.dumps({"category": " IT "}), at(d), key)
             for key, days in {"a": [1, 2], "b": [1, 1], "c": [2, 5], "d": [1, 5], "e": [3, 4], "": [6]}.items() for d in days]
