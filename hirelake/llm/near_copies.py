@@ -11,6 +11,14 @@ fingerprints crowd together, and every surviving pair of subtrees is one
 group of work.  A group returns a spanning forest of its links instead of
 all of them, so a large cluster of near copies costs rows in proportion to
 its fingerprints.
+
+A linked pair can differ in the first bits, and would then lie in two
+subtrees.  So the 64 bits are split into one block more than the limit
+allows differences: every linked pair agrees on a whole block.  There is
+one trie for each block, of fingerprints turned so that the block comes
+first, and each finds the pairs that agree on its block.  They lie in one
+subtree, unless it was cut below the block.  Each fingerprint is thus
+needed about once for each block, however many subtrees there are.
 """
 
 from __future__ import annotations
@@ -131,8 +139,17 @@ def cut_trie(distinct: DataFrame, limit: int) -> list[Subtree]:
     return sorted(done, key=lambda node: node.low)
 
 
-def subtree_pairs(subtrees: list[Subtree], distance: int) -> list[tuple[int, int]]:
-    """Pairs of subtrees whose known bits differ in ``distance`` places or fewer, each with itself too."""
+def turned(values: np.ndarray, by: int) -> np.ndarray:
+    """Unsigned fingerprints with their first ``by`` bits moved to the end."""
+    return (values << np.uint64(by)) | (values >> np.uint64(BITS - by))
+
+
+def subtree_pairs(subtrees: list[Subtree], distance: int, shared: int = 0) -> list[tuple[int, int]]:
+    """Pairs of subtrees whose known bits differ in ``distance`` places or fewer, each with itself too.
+
+    The first ``shared`` bits must not differ.
+    """
+    first = ~(~np.uint64(0) >> np.uint64(shared))
     low = np.array([s.low for s in subtrees], dtype=np.uint64)
     depth = np.array([s.depth for s in subtrees])
     pairs = []
@@ -140,7 +157,8 @@ def subtree_pairs(subtrees: list[Subtree], distance: int) -> list[tuple[int, int
         shared = np.minimum(depth[i:], subtree.depth)
         known = np.where(shared > 0, ~np.uint64(0) << (np.uint64(BITS) - np.maximum(shared, 1).astype(np.uint64)),
                          np.uint64(0))
-        near = np.flatnonzero(np.bitwise_count((low[i:] ^ low[i]) & known) <= distance)
+        differing = (low[i:] ^ low[i]) & known
+        near = np.flatnonzero((np.bitwise_count(differing) <= distance) & (differing & first == 0))
         pairs += [(i, i + int(j)) for j in near]
     return pairs
 
@@ -154,12 +172,14 @@ def _middle(values: np.ndarray, low: np.ndarray, level: int) -> np.ndarray:
     return np.searchsorted(values, first_right)
 
 
-def trie_join(left: np.ndarray, right: np.ndarray, distance: int, itself: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def trie_join(left: np.ndarray, right: np.ndarray, distance: int, itself: bool,
+              shared: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of all linked pairs between two sorted arrays of distinct fingerprints.
 
     Node pairs are taken from a stack in blocks, so memory stays bounded
     whatever the number of pairs.  ``itself``: both arrays are the same,
-    and each pair is wanted once.
+    and each pair is wanted once.  ``shared``: only pairs that agree on so
+    many first bits are needed, others may be left out.
     """
     if not len(left) or not len(right):
         return
@@ -177,8 +197,10 @@ def trie_join(left: np.ndarray, right: np.ndarray, distance: int, itself: bool)
         am = np.clip(_middle(left, a0, level), a0, a1)
         bm = np.clip(_middle(right, b0, level), b0, b1)
         same = (a0 == b0) if itself else np.zeros(len(a0), dtype=bool)
-        parts = []
-        for x0, x1, y0, y1, step in ((a0, am, b0, bm, 0), (am, a1, bm, b1, 0), (a0, am, bm, b1, 1), (am, a1, b0, bm, 1)):
+        parts, moves = [], [(a0, am, b0, bm, 0), (am, a1, bm, b1, 0)]
+        if level >= shared:
+            moves += [(a0, am, bm, b1, 1), (am, a1, b0, bm, 1)]
+        for x0, x1, y0, y1, step in moves:
             keep = (x1 > x0) & (y1 > y0) & (bits + step <= distance)
             if x0 is am and y0 is b0:
                 keep &= ~same
@@ -218,51 +240,72 @@ def _forest(n: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarra
     return root
 
 
-def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all fingerprints within ``distance`` bits, directly or in steps.
+@dataclass(frozen=True)
+class Group:
+    """A pair of subtrees to join: fingerprints turned by ``start`` bits that agree on their first ``shared`` bits.
 
-    ``distinct`` holds each fingerprint once.
+    ``second_low`` is where the second subtree begins, None for a subtree with itself.
     """
+
+    start: int
+    shared: int
+    second_low: int | None
+
+
+def deal_fingerprints(distinct: DataFrame, distance: int) -> tuple[DataFrame, list[Group]]:
+    """``(group, fingerprint)`` rows of turned fingerprints, and the groups by their number."""
     ship_package(distinct.sparkSession)
     limit = int(min(max(distinct.count() / 64, SUBTREE_MIN), SUBTREE_MAX))
-    subtrees = cut_trie(distinct, limit)
-    pairs = subtree_pairs(subtrees, distance)
-    lows = np.array([s.low for s in subtrees], dtype=np.uint64)
-    member = [[] for _ in subtrees]
-    for number, (i, j) in enumerate(pairs):
-        member[i].append(number)
-        if j != i:
-            member[j].append(number)
-    width = np.array([len(m) for m in member], dtype=np.int64)
-    offset = np.cumsum(width) - width
-    flat = np.array([p for m in member for p in m], dtype=np.int64)
+    blocks = [BITS * n // (distance + 1) for n in range(distance + 2)]
+    tries: list[tuple] = []
+    groups: list[Group] = []
+    for start, end in zip(blocks, blocks[1:]):
+        first = F.shiftleft("fingerprint", start).bitwiseOR(F.shiftrightunsigned("fingerprint", BITS - start))
+        subtrees = cut_trie(distinct.select(first.alias("fingerprint")), limit)
+        member = [[] for _ in subtrees]
+        for i, j in subtree_pairs(subtrees, distance, end - start):
+            for subtree in {i, j}:
+                member[subtree].append(len(groups))
+            groups.append(Group(start, end - start, None if i == j else subtrees[j].low))
+        width = np.array([len(m) for m in member], dtype=np.int64)
+        tries.append((start, np.array([s.low for s in subtrees], dtype=np.uint64), width, np.cumsum(width) - width,
+                      np.array([g for m in member for g in m], dtype=np.int32)))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            values = batch["fingerprint"].to_numpy()
-            subtree = np.searchsorted(lows, values.view(np.uint64), side="right") - 1
-            times = width[subtree]
-            row = np.repeat(np.arange(len(values)), times)
-            at = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
-            yield pd.DataFrame({"pair": flat[offset[subtree[row]] + at], "subtree": subtree[row],
-                                "fingerprint": values[row]})
-
-    def join(group: pd.DataFrame) -> pd.DataFrame:
-        values = group["fingerprint"].to_numpy().view(np.uint64)
-        order = np.argsort(values)
-        values, subtree = values[order], group["subtree"].to_numpy()[order]
-        second = int(np.searchsorted(subtree, subtree[0], side="right")) if len(values) else 0
-        i, j = pairs[int(group["pair"].iloc[0])]
-        if i == j:
-            links = trie_join(values, values, distance, True)
+            for start, lows, width, offset, flat in tries:
+                values = turned(batch["fingerprint"].to_numpy().view(np.uint64), start)
+                subtree = np.searchsorted(lows, values, side="right") - 1
+                times = width[subtree]
+                row = np.repeat(np.arange(len(values)), times)
+                at = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+                yield pd.DataFrame({"group": flat[offset[subtree[row]] + at], "fingerprint": values[row].view(np.int64)})
+
+    return distinct.mapInPandas(deal, "group int, fingerprint bigint"), groups
+
+
+def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all fingerprints within ``distance`` bits, directly or in steps.
+
+    ``distinct`` holds each fingerprint once.
+    """
+    dealt, groups = deal_fingerprints(distinct, distance)
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        group = groups[int(rows["group"].iloc[0])]
+        values = np.sort(rows["fingerprint"].to_numpy().view(np.uint64))
+        if group.second_low is None:
+            links = trie_join(values, values, distance, True, group.shared)
         else:
-            links = ((a, b + second) for a, b in trie_join(values[:second], values[second:], distance, False))
+            second = int(np.searchsorted(values, np.uint64(group.second_low)))
+            links = ((a, b + second)
+                     for a, b in trie_join(values[:second], values[second:], distance, False, group.shared))
         root = _forest(len(values), links)
         linked = np.flatnonzero(root != np.arange(len(values)))
-        return pd.DataFrame({"a": values[linked].view(np.int64), "b": values[root[linked]].view(np.int64)})
+        values = turned(values, BITS - group.start).view(np.int64)
+        return pd.DataFrame({"a": values[linked], "b": values[root[linked]]})
 
-    return (distinct.mapInPandas(deal, "pair bigint, subtree bigint, fingerprint bigint")
-            .groupBy("pair").applyInPandas(join, "a bigint, b bigint"))
+    return dealt.groupBy("group").applyInPandas(join, "a bigint, b bigint")
 
 
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3,

@@ -47,6 +47,26 @@ def test_trie_join_finds_every_pair():
     assert len(found) == len(wanted) and set(found) == wanted
 
 
+def test_more_subtrees_need_no_more_copies_of_a_fingerprint(spark, monkeypatch):
+    values = np.unique(np.random.default_rng(4).integers(-2 ** 63, 2 ** 63, 3000)).tolist()
+    distinct = spark.createDataFrame([(v,) for v in values], "fingerprint bigint")
+    for size in (1000, 50):
+        monkeypatch.setattr(near_copies, "SUBTREE_MIN", size)
+        dealt, groups = near_copies.deal_fingerprints(distinct, 2)
+        assert dealt.count() == 3 * len(values) and len(groups) >= 3 * len(values) / size
+
+
+def test_links_connect_crowded_fingerprints(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SUBTREE_MIN", 20)  # crowded subtrees are cut below the first block
+    rng = random.Random(6)
+    values = {0x0123456789ABCDEF ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4))) for _ in range(400)}
+    values = sorted(v - (v >> 63 << 64) for v in values | {rng.getrandbits(64) for _ in range(100)})
+    for distance in (0, 2, 5):
+        near = [(a, b) for a, b in itertools.combinations(values, 2) if ((a ^ b) % 2 ** 64).bit_count() <= distance]
+        distinct = spark.createDataFrame([(v,) for v in values], "fingerprint bigint")
+        assert _groups(values, near_copies.fingerprint_links(distinct, distance).collect()) == _groups(values, near)
+
+
 def test_near_copy_groups_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "SUBTREE_MIN", 20)  # several subtrees even for few rows
     texts = _texts(1, 60, 300)
